@@ -1,0 +1,66 @@
+"""Idempotent per-batch merges into partitioned Parquet tables.
+
+A micro-batch touches a few partitions. The merge reads only those
+partitions, replaces the rows whose keys the batch carries, stages the result
+in the shared folder and overwrites exactly those partitions. Replaying a
+batch after a failure produces the same partitions, so together with the
+streaming checkpoint no row is lost or counted twice.
+"""
+
+from __future__ import annotations
+
+import os
+from typing import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from factgrid.sinks.partitioned import create_table, replace_partitions, stage
+
+
+def source_stream(
+    spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1
+) -> DataFrame:
+    """Stream the Parquet table `name` of `folder`: a folder of files, or a single file."""
+    path = os.path.join(folder, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def partition_filter(col: str, values: Sequence) -> "F.Column":
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(*known) if known else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def merge_partitions(
+    updates: DataFrame,
+    path: str,
+    schema: StructType,
+    keys: Sequence[str],
+    partition: str,
+    deleted: str | None = None,
+) -> None:
+    """Upsert `updates` (full rows keyed by `keys`) into the table at `path`.
+
+    With `deleted`, rows whose `deleted` column is true remove their key.
+    Only partitions holding an updated key are rewritten; a key never moves
+    between partitions because the partition is derived from the key.
+    """
+    spark = updates.sparkSession
+    create_table(spark, path, schema, (partition,))
+    upd = stage(updates)
+    parts = [r[0] for r in upd.select(partition).distinct().collect()]
+    if not parts:
+        return
+    existing = spark.read.schema(schema).parquet(path).where(partition_filter(partition, parts))
+    kept = existing.join(upd.select(*keys), list(keys), "left_anti")
+    new = upd.where(~F.col(deleted)) if deleted else upd
+    merged = kept.unionByName(new.select(*schema.names))
+    replace_partitions(stage(merged), path, (partition,))
