@@ -32,6 +32,7 @@ from factgrid.sinks.partitioned import (
     write_window,
 )
 from factgrid.sources.schemas import FACT_SCHEMA
+from pyspark.sql.types import DateType, StructField, StructType
 from factgrid.sources.tables import read_table
 
 
@@ -232,7 +233,7 @@ def sink_monthly_clustered(
     months = DayWindow(start, end).whole_months()
     fact = daily_fact(spark, folder, months).withColumn("month", F.trunc("date_id", "month"))
     replace_partitions(fact, path, ("month",), cluster_by=("sku_id", "date_id"))
-    schema = FACT_SCHEMA.add("month", "date")
+    schema = StructType(FACT_SCHEMA.fields + [StructField("month", DateType())])
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
