@@ -71,3 +71,8 @@ def diff(got: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-9) -> str |
         if not all(_close(x, y, rtol) for x, y in zip(a, b)):
             return f"row {i} differs: {a} vs {b}"
     return None
+
+
+def sorted_rows(df) -> list[tuple]:
+    """Collected rows as tuples in a stable order, NULLs included."""
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))

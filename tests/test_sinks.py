@@ -17,6 +17,7 @@ from factgrid.sinks.partitioned import (
     write_window,
 )
 from factgrid.sources.schemas import FACT_SCHEMA
+from tests.frames import sorted_rows
 
 
 def files_of(path, day):
@@ -27,7 +28,7 @@ def files_of(path, day):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted_rows(df)
 
 
 def test_publish_day_rerun_changes_nothing_and_keeps_other_days(spark, small_dir, scratch):
