@@ -25,6 +25,7 @@ from factgrid.functions.time import DaySet, DayWindow
 
 DEFAULT_RULES = ("null_keys", "negative_metrics", "revenue_mismatch", "days_complete", "duplicate_keys")
 DAILY_JOB_RULES = ("null_keys", "negative_metrics", "revenue_mismatch", "single_day")
+WINDOW_JOB_RULES = ("null_keys", "negative_metrics", "revenue_mismatch", "days_complete")
 
 
 class QualityGateError(ValueError):
@@ -102,12 +103,51 @@ def fact_report(
 
 def gate(report: DataFrame) -> None:
     """Raise QualityGateError if any rule of the report has violations."""
-    failed = [r for r in report.collect() if not r["passed"]]
+    raise_on_failures([(r["rule"], r["violations"]) for r in report.collect()])
+
+
+def raise_on_failures(results: Sequence[tuple[str, int]]) -> None:
+    failed = [(rule, n) for rule, n in results if n]
     if failed:
-        detail = ", ".join(f"{r['rule']}={r['violations']}" for r in failed)
+        detail = ", ".join(f"{rule}={n}" for rule, n in failed)
         raise QualityGateError(f"quality gate failed: {detail}")
 
 
+# Rules that need no shuffle of the fact and can be observed while it is written.
+OBSERVABLE_RULES = ("null_keys", "negative_metrics", "revenue_mismatch", "days_complete", "single_day")
+
+
+def observed_metrics(rules: Sequence[str]) -> list[Column]:
+    """Aggregate columns for `DataFrame.observe`, computed as a side effect of a write."""
+    unknown = set(rules) - set(OBSERVABLE_RULES)
+    if unknown:
+        raise ValueError(f"rules that cannot be observed: {sorted(unknown)}")
+    return [
+        F.count_if(null_keys()).alias("null_keys"),
+        F.count_if(negative_metrics()).alias("negative_metrics"),
+        F.count_if(revenue_mismatch()).alias("revenue_mismatch"),
+        # Distinct days present; bounded by the number of calendar days in the fact.
+        F.collect_set("date_id").alias("_days"),
+        F.count_if(F.col("date_id").isNull()).alias("_null_day"),
+    ]
+
+
+def evaluate_observed(metrics: dict, days: DayWindow | DaySet | None, rules: Sequence[str]) -> list[tuple[str, int]]:
+    """(rule, violations) from observed metrics."""
+    present = set(metrics["_days"])
+    out = []
+    for rule in rules:
+        if rule in ("null_keys", "negative_metrics", "revenue_mismatch"):
+            out.append((rule, int(metrics[rule])))
+        elif rule == "days_complete":
+            requested = set(days.days())
+            out.append((rule, len(requested - present) + len(present - requested)))
+        elif rule == "single_day":
+            n = len(present) + (1 if metrics["_null_day"] else 0)
+            out.append((rule, abs(n - 1)))
+    return out
+
+
 def window_gaps(fact: DataFrame, days: DayWindow | DaySet, day: str = "date_id") -> DataFrame:
     """Requested days with no row ('missing') and days present outside the request ('unexpected')."""
     present = fact.where(F.col(day).isNotNull()).select(day).distinct()

@@ -12,12 +12,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from factgrid.functions.time import DAY_MICROS, DaySet, DayWindow, utc_day, utc_instant
 from factgrid.operators import changes as change_ops
-from factgrid.operators.quality import DAILY_JOB_RULES, DEFAULT_RULES, fact_report, gate
+from factgrid.operators.quality import (
+    DAILY_JOB_RULES,
+    WINDOW_JOB_RULES,
+    evaluate_observed,
+    observed_metrics,
+    raise_on_failures,
+)
 from factgrid.operators.timegrid import daily_units, pack_by_key
 from factgrid.operators.versions import load_history, validity_ranges
 from factgrid.plans.common import build_daily_revenue, daily_fact, fact_columns, products_of, sales_of
@@ -28,7 +34,7 @@ from factgrid.sinks.partitioned import (
     new_table_path,
     read_partitioned,
     replace_partitions,
-    stage,
+    stage_table,
     write_window,
 )
 from factgrid.sources.schemas import FACT_SCHEMA
@@ -36,15 +42,20 @@ from pyspark.sql.types import DateType, StructField, StructType
 from factgrid.sources.tables import read_table
 
 
-def publish(fact: DataFrame, target: str, days: DayWindow | DaySet, rules=DEFAULT_RULES) -> DataFrame:
+def publish(fact: DataFrame, target: str, days: DayWindow | DaySet, rules=WINDOW_JOB_RULES) -> DataFrame:
     """Stage, gate and write a fact for `days`; returns the staged rows.
 
+    The rule metrics are observed while the fact is staged, so the gate costs
+    no extra pass over the data. Keys are unique by construction (products are
+    grouped by SKU before the days are generated), so uniqueness is not
+    re-checked here; `fact_report` checks it for facts of other origins.
     Creates the table if absent. Rows outside `days` are never written.
     """
     spark = fact.sparkSession
     create_table(spark, target)
-    staged = stage(fact)
-    gate(fact_report(staged, days, rules))
+    obs = Observation("quality_gate")
+    staged = stage_table(fact.observe(obs, *observed_metrics(rules)))
+    raise_on_failures(evaluate_observed(obs.get, days, rules))
     write_window(staged, target, days)
     return staged
 
@@ -70,7 +81,7 @@ def publish_day(
     """The daily job: build one day's fact, gate it and replace that day's partition."""
     path = _target(spark, target, "fact")
     days = DayWindow(day, day)
-    publish(daily_fact(spark, folder, days), path, days, DAILY_JOB_RULES + ("duplicate_keys",))
+    publish(daily_fact(spark, folder, days), path, days, DAILY_JOB_RULES)
     return read_partitioned(spark, path).where(F.col("date_id") == F.lit(days.start))
 
 
@@ -82,7 +93,7 @@ def publish_day_valid_price(
     days = DayWindow(day, day)
     dense = _valid_price_dense(spark, folder, days)
     fact = fact_columns(dense.drop("price").withColumnRenamed("valid_price", "price"))
-    publish(fact, path, days, DAILY_JOB_RULES + ("duplicate_keys",))
+    publish(fact, path, days, DAILY_JOB_RULES)
     return read_partitioned(spark, path).where(F.col("date_id") == F.lit(days.start))
 
 
@@ -172,8 +183,8 @@ def restate_from_changes(
     window = DayWindow(start, end)
     snapshot = change_ops.snapshot_lines(read_table(spark, folder, "sales_bv"))
     decided = change_ops.deciding_changes(read_table(spark, folder, "sales_changes"))
-    lines = stage(change_ops.apply_changes(snapshot, decided))
-    lines.write.mode("overwrite").parquet(f"{base}/order_lines")
+    change_ops.apply_changes(snapshot, decided).write.mode("overwrite").parquet(f"{base}/order_lines")
+    lines = spark.read.parquet(f"{base}/order_lines")
     touched = change_ops.touched_days(snapshot, decided).where(window.contains(F.col("date_id")))
     days = _days_in(touched)
     fact_path = f"{base}/fact"
@@ -280,6 +291,5 @@ def replay_daily_schedule(
     joined = ranges.join(packed, "sku_id", "left")
     grid = joined.select("sku_id", "price", "_m", F.explode(F.sequence("first_day", "last_day")).alias("date_id"))
     fact = fact_columns(grid.withColumn("sales", F.element_at(F.col("_m"), F.col("date_id"))["sales"]))
-    rules = ("null_keys", "negative_metrics", "revenue_mismatch", "duplicate_keys")
-    publish(fact, path, window, rules)
+    publish(fact, path, window, ("null_keys", "negative_metrics", "revenue_mismatch"))
     return read_partitioned(spark, path)

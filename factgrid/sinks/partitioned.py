@@ -61,10 +61,21 @@ def create_table(
     partition_by: Sequence[str] = ("date_id",),
 ) -> None:
     """Create the partitioned table at `path` if absent; an existing table is left alone."""
-    empty = spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], schema).coalesce(1)
     empty.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a frame once to a fresh folder in the shared folder and read it back.
+
+    Staged files stay in the shared folder, like checkpoint files; the
+    cluster's retention of that folder governs their lifetime.
+    """
+    path = new_table_path(df.sparkSession, f"_{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType = FACT_SCHEMA
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Idempotent per-batch merges into partitioned Parquet tables.
 
 A micro-batch touches a few partitions. The merge reads only those
-partitions, replaces the rows whose keys the batch carries, stages the result
-in the shared folder and overwrites exactly those partitions. Replaying a
+partitions, replaces the rows whose keys the batch carries, writes the result
+aside in the shared folder and overwrites exactly those partitions. Replaying a
 batch after a failure produces the same partitions, so together with the
 streaming checkpoint no row is lost or counted twice.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factgrid.sinks.partitioned import create_table, replace_partitions, stage
+from pyspark import StorageLevel
+
+from factgrid.sinks.partitioned import create_table, replace_partitions, stage_table
 
 
 def source_stream(
@@ -55,12 +57,16 @@ def merge_partitions(
     """
     spark = updates.sparkSession
     create_table(spark, path, schema, (partition,))
-    upd = stage(updates)
-    parts = [r[0] for r in upd.select(partition).distinct().collect()]
-    if not parts:
-        return
-    existing = spark.read.schema(schema).parquet(path).where(partition_filter(partition, parts))
-    kept = existing.join(upd.select(*keys), list(keys), "left_anti")
-    new = upd.where(~F.col(deleted)) if deleted else upd
-    merged = kept.unionByName(new.select(*schema.names))
-    replace_partitions(stage(merged), path, (partition,))
+    upd = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = [r[0] for r in upd.select(partition).distinct().collect()]
+        if not parts:
+            return
+        existing = spark.read.schema(schema).parquet(path).where(partition_filter(partition, parts))
+        kept = existing.join(upd.select(*keys), list(keys), "left_anti")
+        new = upd.where(~F.col(deleted)) if deleted else upd
+        merged = kept.unionByName(new.select(*schema.names))
+        # The merged rows are written aside first: the partitions they replace are among their inputs.
+        replace_partitions(stage_table(merged, "merge"), path, (partition,))
+    finally:
+        upd.unpersist()
