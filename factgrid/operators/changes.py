@@ -39,7 +39,11 @@ def apply_changes(snapshot: DataFrame, decided: DataFrame) -> DataFrame:
 
     `source` is 'change' for lines a change decided, else 'snapshot'.
     """
-    m = merge_changes(snapshot, decided)
+    return lines_after(merge_changes(snapshot, decided))
+
+
+def lines_after(m: DataFrame) -> DataFrame:
+    """Order lines from a merged snapshot/change frame (see `merge_changes`)."""
     changed = F.col("op").isNotNull()
     return m.where(~changed | (F.col("op") != "D")).select(
         *KEYS,
@@ -51,7 +55,12 @@ def apply_changes(snapshot: DataFrame, decided: DataFrame) -> DataFrame:
 
 def touched_days(snapshot: DataFrame, decided: DataFrame) -> DataFrame:
     """(order_id, sku_id, date_id): the old and the new UTC day of every changed line."""
-    m = merge_changes(snapshot, decided).where(F.col("op").isNotNull())
+    return days_of_changes(merge_changes(snapshot, decided))
+
+
+def days_of_changes(merged: DataFrame) -> DataFrame:
+    """Touched days from a merged snapshot/change frame (see `merge_changes`)."""
+    m = merged.where(F.col("op").isNotNull())
     old = F.when(F.col("in_snapshot"), utc_day("snap_ts"))
     new = F.when(F.col("op") != "D", utc_day("new_ts"))
     days = F.array_distinct(F.array_compact(F.array(old, new)))

@@ -183,9 +183,11 @@ def restate_from_changes(
     window = DayWindow(start, end)
     snapshot = change_ops.snapshot_lines(read_table(spark, folder, "sales_bv"))
     decided = change_ops.deciding_changes(read_table(spark, folder, "sales_changes"))
-    change_ops.apply_changes(snapshot, decided).write.mode("overwrite").parquet(f"{base}/order_lines")
+    # One row per order line with its snapshot and deciding change, computed once.
+    merged = stage_table(change_ops.merge_changes(snapshot, decided), "changes")
+    change_ops.lines_after(merged).write.mode("overwrite").parquet(f"{base}/order_lines")
     lines = spark.read.parquet(f"{base}/order_lines")
-    touched = change_ops.touched_days(snapshot, decided).where(window.contains(F.col("date_id")))
+    touched = change_ops.days_of_changes(merged).where(window.contains(F.col("date_id")))
     days = _days_in(touched)
     fact_path = f"{base}/fact"
     if not days.n_days:
