@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factgrid.functions.time import utc_day
+
 
 def latest_per_key(
     df: DataFrame,
@@ -43,10 +45,22 @@ def validity_ranges(
 ) -> DataFrame:
     """Half-open ranges [start, next start) per key; the last range is open (NULL end).
 
-    `df` must hold one row per (key, start).
+    `df` must hold one row per (key, start). The next start is found within
+    (key, UTC day of start) groups first; the last row of a group takes the
+    first start of the key's next day with rows, looked up in a table of one
+    row per key and day. A key with very many rows is thus spread over its
+    days instead of sorted whole on one task.
     """
-    w = Window.partitionBy(key).orderBy(start)
-    return df.select(key, *value_cols, start, F.lead(start).over(w).alias(end))
+    bucketed = df.select(key, *value_cols, start, utc_day(start).alias("_day"))
+    within = Window.partitionBy(key, "_day").orderBy(start)
+    local = bucketed.withColumn("_next", F.lead(start).over(within))
+    firsts = bucketed.groupBy(key, "_day").agg(F.min(start).alias("_first"))
+    across = Window.partitionBy(key).orderBy("_day")
+    following = firsts.select(key, "_day", F.lead("_first").over(across).alias("_next_day_first"))
+    joined = local.join(following, [key, "_day"])
+    return joined.select(
+        key, *value_cols, start, F.coalesce(F.col("_next"), F.col("_next_day_first")).alias(end)
+    )
 
 
 def price_ranges(events: DataFrame) -> DataFrame:
