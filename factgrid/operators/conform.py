@@ -54,3 +54,32 @@ def conform_sales(sales: DataFrame) -> DataFrame:
     net off. Nothing is deduplicated.
     """
     return conform(sales, SALES_SCHEMA).where(F.col("sales") > 0)
+
+
+def schema_violations(df: DataFrame, schema: StructType) -> DataFrame:
+    """Validate a frame against a declared schema: (column, problem, rows).
+
+    Problems: 'missing' (declared column absent; rows = all rows), 'unexpected'
+    (column not declared; rows = 0) and, per declared column present,
+    'bad_type' = non-NULL values that do not cast to the declared type. All
+    counts come from one aggregate over the frame.
+    """
+    present = set(df.columns)
+    declared = {f.name: f.dataType for f in schema.fields}
+    checks = []
+    for name, dtype in declared.items():
+        if name in present:
+            bad = F.col(name).isNotNull() & F.col(name).try_cast(dtype).isNull()
+            checks.append((name, "bad_type", F.count_if(bad)))
+        else:
+            checks.append((name, "missing", F.count(F.lit(1))))
+    for name in df.columns:
+        if name not in declared:
+            checks.append((name, "unexpected", F.lit(0).cast("long")))
+    entries = F.array(
+        *[
+            F.struct(F.lit(c).alias("column"), F.lit(p).alias("problem"), agg.cast("long").alias("rows"))
+            for c, p, agg in checks
+        ]
+    )
+    return df.agg(entries.alias("_e")).select(F.inline("_e"))

@@ -52,3 +52,22 @@ def test_rename_map(spark):
     raw = spark.createDataFrame([(7, 1.5)], "p_partkey bigint, p_retailprice double")
     out = conform(raw, PRODUCT_SCHEMA, rename={"sku_id": "p_partkey", "price": "p_retailprice"})
     assert out.collect()[0].asDict() == {"sku_id": "7", "price": 1.5}
+
+
+def test_schema_violations(spark):
+    from factgrid.operators.conform import schema_violations
+
+    # made-up raw rows: one unparsable unit count, one unparsable time, an extra column
+    raw = spark.createDataFrame(
+        [("A", "2025-03-01 10:00:00", "3", "x"), ("B", "yesterday", "n/a", "y"), (None, None, None, "z")],
+        "sku_id string, order_ts string, sales string, note string",
+    )
+    got = {(r["column"], r["problem"]): r["rows"] for r in schema_violations(raw, SALES_SCHEMA).collect()}
+    assert got == {
+        ("sku_id", "bad_type"): 0,
+        ("order_ts", "bad_type"): 1,
+        ("sales", "bad_type"): 1,
+        ("note", "unexpected"): 0,
+    }
+    missing = schema_violations(raw.drop("sales"), SALES_SCHEMA).where("problem = 'missing'").collect()
+    assert [(r["column"], r["rows"]) for r in missing] == [("sales", 3)]
