@@ -47,16 +47,14 @@ def forward_fill(dense: DataFrame, col: str, key: str = "sku_id", day: str = "da
 
 
 def attach_valid_price(
-    keys: DataFrame, units: DataFrame, events: DataFrame, window: DayWindow
+    keys: DataFrame, events: DataFrame, window: DayWindow, units: DataFrame | None = None
 ) -> DataFrame:
-    """Dense (keys..., date_id, sales, valid_price) with the price valid on each day."""
+    """Dense (keys..., date_id[, sales], valid_price) with the price valid on each day."""
     from factgrid.operators.timegrid import densify
 
-    dense = densify(
-        keys,
-        window,
-        units=units.select("sku_id", "date_id", "sales"),
-        prices=deciding_events(events, window),
-    )
+    sparse = {"prices": deciding_events(events, window)}
+    if units is not None:
+        sparse["units"] = units.select("sku_id", "date_id", "sales")
+    dense = densify(keys, window, **sparse)
     filled = forward_fill(dense, "event")
     return filled.withColumn("valid_price", F.col("event.price")).drop("event")

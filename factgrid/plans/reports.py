@@ -14,6 +14,11 @@ from factgrid.sources.tables import read_table
 HOUR_MICROS = 3_600_000_000
 
 
+def _positive(c: str):
+    """Units counted by the fact: positive values, else 0."""
+    return F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(0))
+
+
 def z(c: str):
     """A possibly missing count as a bigint, 0 when NULL."""
     return F.coalesce(F.col(c), F.lit(0)).cast("long")
@@ -232,3 +237,36 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return history(read_table(spark, folder, "product_bv"))
 
 
+
+
+def sales_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order day of the latest load: how much later loads corrected the order lines.
+
+    Per order line (order_id, sku_id) the first load is the smallest by
+    (insert_timestamp_utc, sales, order_ts) and the latest the largest, NULLs
+    lowest; both come from one aggregate, so a line's loads never move as a
+    group. Per UTC day of the latest load's order time (lines whose latest
+    order time is NULL are left out): lines; reloaded_lines = lines loaded at
+    more than one instant; unit_changes = lines whose latest units differ from
+    the first load's (NULL-safe); day_moves = lines whose order day changed;
+    units_first and units_latest = positive units of the first and the latest
+    loads.
+    """
+    sales = read_table(spark, folder, "sales_bv")
+    order = F.struct("insert_timestamp_utc", "sales", "order_ts")
+    per_line = sales.groupBy("order_id", "sku_id").agg(
+        F.min(order).alias("first"), F.max(order).alias("latest")
+    )
+    first_day, latest_day = utc_day("first.order_ts"), utc_day("latest.order_ts")
+    return (
+        per_line.where(F.col("latest.order_ts").isNotNull())
+        .groupBy(latest_day.alias("date_id"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("first.insert_timestamp_utc") != F.col("latest.insert_timestamp_utc")).alias("reloaded_lines"),
+            F.count_if(~F.col("first.sales").eqNullSafe(F.col("latest.sales"))).alias("unit_changes"),
+            F.count_if(~first_day.eqNullSafe(latest_day)).alias("day_moves"),
+            F.sum(_positive("first.sales")).cast("long").alias("units_first"),
+            F.sum(_positive("latest.sales")).cast("long").alias("units_latest"),
+        )
+    )

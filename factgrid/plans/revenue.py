@@ -96,7 +96,7 @@ def daily_revenue_latest_versions(
 def _valid_price_dense(spark: SparkSession, folder: str, days: DayWindow) -> DataFrame:
     units = timegrid.daily_units(sales_of(spark, folder).where(F.col("sku_id").isNotNull()), days)
     events = read_table(spark, folder, "price_events")
-    return attach_valid_price(products_of(spark, folder), units, events, days)
+    return attach_valid_price(products_of(spark, folder), events, days, units)
 
 
 def revenue_at_valid_price(
@@ -263,3 +263,25 @@ def check_missing_price(
     return unpriced.join(units, "sku_id", "left").select(
         "sku_id", F.coalesce(F.col("sales"), F.lit(0)).cast("long").alias("sales")
     )
+
+
+def valid_price_changes(
+    spark: SparkSession, folder: str, start: str = "2025-03-01", end: str = "2025-03-31"
+) -> DataFrame:
+    """Per product, the window days whose valid price differs from the day before.
+
+    The valid price of a day is the price event in force at its 00:00 UTC (see
+    `revenue_at_valid_price`); the first window day is compared with the day
+    before the window. A price appearing or vanishing (NULL) is a change.
+    """
+    from datetime import timedelta
+
+    days = DayWindow(start, end)
+    wide = DayWindow(days.start - timedelta(days=1), days.end)
+    events = read_table(spark, folder, "price_events")
+    keys = read_table(spark, folder, "product_bv").select("sku_id").distinct()
+    dense = attach_valid_price(keys, events, wide)
+    w = Window.partitionBy("sku_id").orderBy("date_id")
+    prev = F.lag("valid_price").over(w)
+    out = dense.select("sku_id", "date_id", prev.alias("old_price"), F.col("valid_price").alias("new_price"))
+    return out.where(days.contains(F.col("date_id")) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
