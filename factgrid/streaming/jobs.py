@@ -116,7 +116,7 @@ def stream_apply_changes(
     folder: str,
     base: str | None = None,
     files_per_trigger: int = 1,
-    buckets: int = 16,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert the streamed change feed into the order-line table.
 
@@ -124,8 +124,11 @@ def stream_apply_changes(
     hash buckets of the key. The stream keeps, per key, the change with the
     largest change_seq, so an older change arriving late or a redelivered
     change never overrides a newer one; each batch rewrites only the buckets
-    of the keys it decided.
+    of the keys it decided. The number of buckets defaults to the session's
+    shuffle partitions, which a cluster sizes for its data volume.
     """
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = base or new_table_path(spark, "stream_order_lines")
     out = f"{base}/table"
     start = snapshot_lines(read_table(spark, folder, "sales_bv")).withColumn("bucket", _bucket(buckets))
