@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factgrid.functions.time import DayWindow, utc_day
-from factgrid.plans.revenue import _units_series
+from factgrid.plans.revenue import units_series
 from factgrid.sources.tables import read_table
 
 # Relative standard deviation of the HyperLogLog++ sketches (about 1%).
@@ -52,7 +52,7 @@ def approx_daily_units_quantiles(
     """
     days = DayWindow(start, end)
     n = days.n_days
-    series = _units_series(spark, folder, days).withColumn("s", F.array_sort("units"))
+    series = units_series(spark, folder, days).withColumn("s", F.array_sort("units"))
     r50, r90 = max(1, -(-n * 50 // 100)), max(1, -(-n * 90 // 100))
     return series.select(
         "sku_id", _at_rank(F.col("s"), r50).alias("p50"), _at_rank(F.col("s"), r90).alias("p90")
@@ -87,7 +87,7 @@ def forecast_daily_units(
     """
     train = DayWindow(train_start, train_end)
     horizon = DayWindow(train.end + timedelta(days=1), horizon_end)
-    series = _units_series(spark, folder, train)
+    series = units_series(spark, folder, train)
     recent = F.slice(F.col("units"), -lookback_days, lookback_days)
     s = F.array_sort(recent)
     m = lookback_days

@@ -28,7 +28,7 @@ from factgrid.operators.timegrid import daily_units, pack_by_key
 from factgrid.operators.versions import load_history, validity_ranges
 from factgrid.plans.common import build_daily_revenue, daily_fact, fact_columns, products_of, sales_of
 from factgrid.plans.reports import late_rows, published_days
-from factgrid.plans.revenue import _valid_price_dense
+from factgrid.plans.revenue import valid_price_dense
 from factgrid.sinks.partitioned import (
     create_table,
     new_table_path,
@@ -91,7 +91,7 @@ def publish_day_valid_price(
     """The daily job priced from price events valid on the day."""
     path = _target(spark, target, "fact_valid_price")
     days = DayWindow(day, day)
-    dense = _valid_price_dense(spark, folder, days)
+    dense = valid_price_dense(spark, folder, days)
     fact = fact_columns(dense.drop("price").withColumnRenamed("valid_price", "price"))
     publish(fact, path, days, DAILY_JOB_RULES)
     return read_partitioned(spark, path).where(F.col("date_id") == F.lit(days.start))

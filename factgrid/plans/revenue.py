@@ -93,7 +93,8 @@ def daily_revenue_latest_versions(
     return build_daily_revenue(products_of(spark, folder), lines, DayWindow(start, end))
 
 
-def _valid_price_dense(spark: SparkSession, folder: str, days: DayWindow) -> DataFrame:
+def valid_price_dense(spark: SparkSession, folder: str, days: DayWindow) -> DataFrame:
+    """Products x days with units and the price valid at each day's 00:00 UTC."""
     units = timegrid.daily_units(sales_of(spark, folder).where(F.col("sku_id").isNotNull()), days)
     events = read_table(spark, folder, "price_events")
     return attach_valid_price(products_of(spark, folder), events, days, units)
@@ -103,7 +104,7 @@ def revenue_at_valid_price(
     spark: SparkSession, folder: str, start: str = "2025-03-01", end: str = "2025-03-31"
 ) -> DataFrame:
     """The dense fact priced with the price event valid at each day's 00:00 UTC."""
-    dense = _valid_price_dense(spark, folder, DayWindow(start, end))
+    dense = valid_price_dense(spark, folder, DayWindow(start, end))
     return fact_columns(dense.drop("price").withColumnRenamed("valid_price", "price"))
 
 
@@ -111,7 +112,7 @@ def dynamic_vs_static_revenue(
     spark: SparkSession, folder: str, start: str = "2025-03-01", end: str = "2025-03-31"
 ) -> DataFrame:
     """Product-days whose revenue at the day's valid price differs from today's static price."""
-    dense = _valid_price_dense(spark, folder, DayWindow(start, end))
+    dense = valid_price_dense(spark, folder, DayWindow(start, end))
     units = F.coalesce(F.col("sales"), F.lit(0)).cast("long")
     out = dense.select(
         "sku_id",
@@ -193,7 +194,7 @@ def revenue_month_to_date(
     )
 
 
-def _units_series(spark: SparkSession, folder: str, days: DayWindow) -> DataFrame:
+def units_series(spark: SparkSession, folder: str, days: DayWindow) -> DataFrame:
     """(sku_id, units array) per product: daily units in day order, zeros included."""
     units = timegrid.daily_units(sales_of(spark, folder).where(F.col("sku_id").isNotNull()), days)
     keys = read_table(spark, folder, "product_bv").select("sku_id").distinct()
@@ -210,7 +211,7 @@ def zero_sale_days_per_sku(
 ) -> DataFrame:
     """Per product: days with sales, days without, and the longest run of days without."""
     days = DayWindow(start, end)
-    series = _units_series(spark, folder, days)
+    series = units_series(spark, folder, days)
     run = F.aggregate(
         F.col("units"),
         F.struct(F.lit(0).alias("cur"), F.lit(0).alias("best")),

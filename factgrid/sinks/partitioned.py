@@ -44,16 +44,6 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/factgrid-tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the shared checkpoint folder and cut its lineage.
-
-    The checks and the write then read the same rows, and a lost executor
-    re-reads the staged files instead of recomputing the whole plan.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def create_table(
     spark: SparkSession,
     path: str,
