@@ -9,7 +9,6 @@ streaming checkpoint no row is lost or counted twice.
 
 from __future__ import annotations
 
-import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +23,18 @@ from factgrid.sinks.partitioned import create_table, replace_partitions, stage_t
 def source_stream(
     spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Stream the Parquet table `name` of `folder`: a folder of files, or a single file."""
-    path = os.path.join(folder, f"{name}.parquet")
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    """Stream the Parquet table `name` of `folder`: a folder of files, or a single file.
+
+    Works on any file system Spark reads: whether the table is one file is
+    decided from the files Spark lists for it.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_trigger)
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def partition_filter(col: str, values: Sequence) -> "F.Column":
