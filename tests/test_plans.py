@@ -54,3 +54,13 @@ def test_monthly_rollup_reuses_the_key_partitioning(spark, small_dir):
     lines = plan.splitlines()
     gen = next(i for i, line in enumerate(lines) if "Generate" in line)
     assert not any("Exchange hashpartitioning" in line for line in lines[:gen])
+
+
+def test_sales_are_summed_before_they_are_shuffled(spark, small_dir):
+    """A best seller reaches the shuffle as one partial row per task and day."""
+    plan = plan_of(revenue.daily_revenue(spark, small_dir))
+    lines = plan.splitlines()
+    scan = max(i for i, line in enumerate(lines) if "FileScan parquet" in line and "sales_bv" in line)
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and i < scan]
+    nearest = max(exchanges)
+    assert any("partial_sum" in line for line in lines[nearest:scan])
