@@ -224,9 +224,10 @@ def stream_watermarked_units(
 ) -> DataFrame:
     """Daily units per SKU, each (day, SKU) emitted once after the lateness allowance.
 
-    Event time is order_ts; a day closes when the watermark (latest order time
-    seen minus `lateness`) passes its end, and rows arriving for a closed day
-    are discarded. The file sink appends each closed day exactly once.
+    Event time is order_ts. A day closes in the micro-batch after which the
+    watermark (latest order time seen minus `lateness`) has passed its end; it
+    is then emitted once, and rows arriving for it in later micro-batches are
+    discarded. The file sink appends each closed day exactly once.
     """
     base = base or new_table_path(spark, "stream_watermarked")
     out = f"{base}/table"

@@ -126,3 +126,34 @@ def test_watermarked_units_emit_closed_days_once(spark, small_dir, scratch):
     # a day emitted from a single batch of all rows carries the batch total
     for r in out.collect():
         assert r["sales"] <= batch[(r["sku_id"], r["date_id"])]
+
+
+def test_watermark_discards_rows_for_closed_days(spark, scratch):
+    from datetime import datetime, timezone
+
+    import pyarrow as pa
+
+    def t(day, hour=12):
+        return datetime(2025, 3, day, hour, tzinfo=timezone.utc)
+
+    data = os.path.join(scratch, "data")
+    folder = os.path.join(data, "sales_bv.parquet")
+    os.makedirs(folder)
+    schema = pa.schema(
+        [("sku_id", pa.string()), ("order_id", pa.string()), ("sales", pa.int64()),
+         ("order_ts", pa.timestamp("us", tz="UTC")), ("insert_timestamp_utc", pa.timestamp("us", tz="UTC"))]
+    )
+    # made-up loads, one file per micro-batch. The first moves event time to 4 March, so the
+    # watermark (lateness 2 days) passes the end of 1 March and that day is emitted after the
+    # second batch; the third file's row for 1 March arrives after the day closed and is dropped.
+    first = [("A", "o1", 2, t(1), t(1)), ("A", "o2", 3, t(4), t(4))]
+    second = [("A", "o4", 7, t(3), t(5)), ("A", "o5", 1, t(9), t(9))]
+    third = [("A", "o3", 5, t(1), t(10))]
+    for i, rows in enumerate((first, second, third)):
+        f = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), f)
+        os.utime(f, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    out = stream_watermarked_units(spark, data, lateness="2 days", base=os.path.join(scratch, "job"))
+    got = {(r["date_id"].day, r["sales"]) for r in out.collect()}
+    # 1 March keeps only its on-time units; 3 and 4 March close after the 9 March row; 9 March stays open
+    assert got == {(1, 2), (3, 7), (4, 3)}
