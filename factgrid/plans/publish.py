@@ -26,7 +26,7 @@ from factgrid.operators.quality import (
 )
 from factgrid.operators.timegrid import daily_units, pack_by_key
 from factgrid.operators.versions import load_history, validity_ranges
-from factgrid.plans.common import build_daily_revenue, daily_fact, fact_columns, products_of, sales_of
+from factgrid.plans.common import build_daily_revenue, daily_fact, fact_columns, products_of
 from factgrid.plans.reports import late_rows, published_days
 from factgrid.plans.revenue import valid_price_dense
 from factgrid.sinks.partitioned import (

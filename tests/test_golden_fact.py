@@ -106,3 +106,13 @@ def test_rows_are_products_times_days(spark, small_dir):
     assert fact.count() == n_products * 10
     assert fact.select("sku_id", "date_id").distinct().count() == n_products * 10
     assert fact.where(F.col("sales").isNull()).count() == 0
+
+
+def test_units_are_conserved_for_known_products(spark, odd_dir):
+    """Every valid unit of a day is either in the fact or attributed to an unknown or missing SKU."""
+    from factgrid.plans.reports import reconcile_units
+
+    rows = reconcile_units(spark, odd_dir).collect()
+    assert len(rows) == 31
+    assert all(r["diff"] == 0 for r in rows)
+    assert sum(r["fact_units"] for r in rows) > 0
