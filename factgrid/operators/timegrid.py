@@ -2,9 +2,9 @@
 
 The dense fact has one row per key per day. Shuffling that grid would move
 keys x days rows, so it is never shuffled: sparse daily values are packed into
-one small map per key (bounded by the number of days in the window), joined to
-the keys on the key alone, and the days are generated after the join by
-`explode(sequence(...))`. Both join sides are hash-partitioned by the key, so
+one array per key with a slot per window day, joined to the keys on the key
+alone, and the days are generated after the join by `posexplode(sequence(...))`,
+each reading its slot by position. Both join sides are hash-partitioned by the key, so
 the join itself adds no exchange and the output stays partitioned by key for
 later per-key windows and rollups.
 """
@@ -50,11 +50,38 @@ def daily_units(
     return rows.groupBy(key, utc_day(ts).alias(day)).agg(F.sum(units).alias(units))
 
 
-def pack_by_key(sparse: DataFrame, key: str, day: str, name: str) -> DataFrame:
-    """(key, day, values...) with unique (key, day) -> (key, map<day, struct<values>>)."""
+def day_offset(days: Days, day: Column) -> Column:
+    """0-based position of a day within `days` (NULL when outside)."""
+    if isinstance(days, DayWindow):
+        return F.when(days.contains(day), F.date_diff(day, F.lit(days.start)))
+    pos = F.array_position(days.days_array(), day).cast("int")
+    return F.when(pos > 0, pos - 1)
+
+
+def pack_dense(sparse: DataFrame, days: Days, key: str, day: str, name: str) -> DataFrame:
+    """(key, day, values...) unique per (key, day) -> (key, array of the values in day order).
+
+    The array has one slot per day of `days` (NULL where the key has no row).
+    It is built in one pass over the key's entries sorted by day: each entry
+    contributes the NULL slots of the gap before it and then itself. Slots are
+    then read by position, so a key costs O(days + entries), never days x entries.
+    """
     values = [c for c in sparse.columns if c not in (key, day)]
-    entry = F.struct(F.col(day), F.struct(*values))
-    return sparse.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+    v_type = sparse.select(F.struct(*values).alias("v")).schema["v"].dataType
+    entries = sparse.select(key, day_offset(days, F.col(day)).alias("o"), F.struct(*values).alias("v")).where(
+        F.col("o").isNotNull()
+    )
+    packed = entries.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("o", "v"))).alias("_e"))
+    e = F.col("_e")
+    blank = F.lit(None).cast(v_type)
+
+    def piece(x, j):
+        prev = F.when(j == 0, F.lit(-1)).otherwise(F.element_at(e, j)["o"])
+        return F.concat(F.array_repeat(blank, x["o"] - prev - 1), F.array(x["v"]))
+
+    last = F.element_at(e, -1)["o"]
+    dense = F.concat(F.flatten(F.transform(e, piece)), F.array_repeat(blank, F.lit(days.n_days) - last - 1))
+    return packed.select(key, dense.alias(name))
 
 
 def densify(
@@ -69,18 +96,17 @@ def densify(
     `keys` holds one row per key (plus attribute columns). Each keyword frame
     holds (key, day, values...) unique per (key, day); its values appear as
     columns, NULL on days it has no row. Rows outside `days` are ignored, so a
-    key's map never holds more entries than the window has days.
+    key's packed array never holds more slots than the window has days.
     """
     joined = keys
     lookups: list[Column] = []
     for i, (name, frame) in enumerate(sparse.items()):
-        m = f"_m{i}"
-        packed = pack_by_key(frame.where(days.contains(F.col(day))), key, day, m)
-        joined = joined.join(packed, key, "left")
+        packed_name = f"_d{i}"
+        joined = joined.join(pack_dense(frame, days, key, day, packed_name), key, "left")
         for c in frame.columns:
             if c not in (key, day):
-                lookups.append(F.element_at(F.col(m), F.col(day))[c].alias(c))
-    grid = joined.withColumn(day, F.explode(days.days_array()))
+                lookups.append(F.element_at(F.col(packed_name), F.col("_pos") + 1)[c].alias(c))
+    grid = joined.select("*", F.posexplode(days.days_array()).alias("_pos", day))
     return grid.select(*keys.columns, day, *lookups)
 
 

@@ -24,7 +24,7 @@ from factgrid.operators.quality import (
     observed_metrics,
     raise_on_failures,
 )
-from factgrid.operators.timegrid import daily_units, pack_by_key
+from factgrid.operators.timegrid import daily_units, pack_dense
 from factgrid.operators.versions import load_history, validity_ranges
 from factgrid.plans.common import build_daily_revenue, daily_fact, fact_columns, products_of
 from factgrid.plans.reports import late_rows, published_days
@@ -289,9 +289,10 @@ def replay_daily_schedule(
     )
     run_of_day = F.timestamp_micros(F.unix_date(utc_day("order_ts")).cast("long") * DAY_MICROS + off)
     visible = sales.where(F.col("insert_timestamp_utc") < run_of_day)
-    packed = pack_by_key(daily_units(visible, window), "sku_id", "date_id", "_m")
+    packed = pack_dense(daily_units(visible, window), window, "sku_id", "date_id", "_units")
     joined = ranges.join(packed, "sku_id", "left")
-    grid = joined.select("sku_id", "price", "_m", F.explode(F.sequence("first_day", "last_day")).alias("date_id"))
-    fact = fact_columns(grid.withColumn("sales", F.element_at(F.col("_m"), F.col("date_id"))["sales"]))
+    grid = joined.select("sku_id", "price", "_units", F.explode(F.sequence("first_day", "last_day")).alias("date_id"))
+    slot = F.date_diff("date_id", F.lit(window.start)) + 1
+    fact = fact_columns(grid.withColumn("sales", F.element_at(F.col("_units"), slot)["sales"]))
     publish(fact, path, window, ("null_keys", "negative_metrics", "revenue_mismatch"))
     return read_partitioned(spark, path)

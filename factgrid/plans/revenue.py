@@ -198,11 +198,9 @@ def units_series(spark: SparkSession, folder: str, days: DayWindow) -> DataFrame
     """(sku_id, units array) per product: daily units in day order, zeros included."""
     units = timegrid.daily_units(sales_of(spark, folder).where(F.col("sku_id").isNotNull()), days)
     keys = read_table(spark, folder, "product_bv").select("sku_id").distinct()
-    packed = timegrid.pack_by_key(units, "sku_id", "date_id", "_m").where(F.col("_m").isNotNull())
-    series = F.transform(
-        days.days_array(),
-        lambda d: F.coalesce(F.element_at(F.col("_m"), d)["sales"], F.lit(0)).cast("long"),
-    )
+    packed = timegrid.pack_dense(units, days, "sku_id", "date_id", "_units")
+    zeros = F.array_repeat(F.lit(0).cast("long"), days.n_days)
+    series = F.coalesce(F.transform("_units", lambda x: F.coalesce(x["sales"], F.lit(0)).cast("long")), zeros)
     return keys.join(packed, "sku_id", "left").select("sku_id", series.alias("units"))
 
 
