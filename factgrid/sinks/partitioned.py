@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,10 +52,21 @@ def create_table(
     partition_by: Sequence[str] = ("date_id",),
 ) -> None:
     """Create the partitioned table at `path` if absent; an existing table is left alone."""
+    if table_exists(spark, path, schema):
+        return
     empty = spark.createDataFrame([], schema).coalesce(1)
     empty.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str, schema: StructType = FACT_SCHEMA) -> bool:
+    """Whether a table folder exists; defining a read resolves the path without a job."""
+    try:
+        spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write a frame once to a fresh folder in the shared folder and read it back.
 
@@ -81,17 +93,21 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions present in `df` and keep all others.
 
-    Rows are rebalanced by the partition columns first, so each partition is
-    written by a few tasks as a few files instead of one file per task; AQE
-    splits an oversized partition into several tasks. With `cluster_by`, rows
-    are range-partitioned and sorted so each clustering key is stored together.
+    Rows are grouped by the partition columns first, so each partition is
+    written by a few tasks as a few files instead of one file per task. With
+    adaptive execution this is a rebalance, which also splits an oversized
+    partition into several tasks; without it (as inside streaming micro-batches)
+    a plain hash repartition. With `cluster_by`, rows are range-partitioned and
+    sorted so each clustering key is stored together.
     """
     if cluster_by:
         out = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(
             *partition_by, *cluster_by
         )
-    else:
+    elif df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         out = df.hint("rebalance", *partition_by)
+    else:
+        out = df.repartition(*partition_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
