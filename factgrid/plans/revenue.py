@@ -284,3 +284,27 @@ def valid_price_changes(
     prev = F.lag("valid_price").over(w)
     out = dense.select("sku_id", "date_id", prev.alias("old_price"), F.col("valid_price").alias("new_price"))
     return out.where(days.contains(F.col("date_id")) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+
+
+def daily_revenue_parts(
+    spark: SparkSession, folder: str, start: str = "1997-01-01", end: str = "1997-01-31"
+) -> DataFrame:
+    """The dense revenue fact over a star schema of parts and line items.
+
+    Parts are the products (key p_partkey, price p_retailprice); line items are
+    the sales (l_partkey, units l_quantity truncated to whole units, day of
+    l_shipdate). The ship date is a wall-clock date-time without zone, so its
+    calendar date is taken as is and placed at 00:00 UTC.
+    """
+    from factgrid.functions.time import utc_midnight
+    from factgrid.sources.schemas import PRODUCT_SCHEMA
+
+    parts = conform_ops.conform(
+        read_table(spark, folder, "part"), PRODUCT_SCHEMA, rename={"sku_id": "p_partkey", "price": "p_retailprice"}
+    )
+    items = read_table(spark, folder, "lineitem").select(
+        F.col("l_partkey").cast("string").alias("sku_id"),
+        utc_midnight(F.to_date("l_shipdate")).alias("order_ts"),
+        F.col("l_quantity").cast("long").alias("sales"),
+    )
+    return build_daily_revenue(parts, items, DayWindow(start, end))

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-TABLES = ("product_bv", "sales_bv", "sales_changes", "price_events", "load_runs", "sales_landing")
+TABLES = ("product_bv", "sales_bv", "sales_changes", "price_events", "load_runs", "sales_landing", "part", "lineitem")
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
