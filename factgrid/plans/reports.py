@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factgrid.functions.time import DayWindow, utc_day
 from factgrid.operators.joins import join_small
+from factgrid.operators import versions
 from factgrid.operators.versions import latest_sales_lines
 from factgrid.plans.common import daily_fact
 from factgrid.sources.tables import read_table
@@ -225,16 +226,12 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Price events as half-open validity ranges per SKU."""
-    from factgrid.operators.versions import price_ranges as ranges
-
-    return ranges(read_table(spark, folder, "price_events"))
+    return versions.price_ranges(read_table(spark, folder, "price_events"))
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's price history from its historized product loads, as validity ranges."""
-    from factgrid.operators.versions import product_price_history as history
-
-    return history(read_table(spark, folder, "product_bv"))
+    return versions.product_price_history(read_table(spark, folder, "product_bv"))
 
 
 

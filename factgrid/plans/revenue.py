@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factgrid.functions.time import DayWindow, utc_day
+from factgrid.functions.time import DayWindow, utc_day, utc_midnight
 from factgrid.operators import conform as conform_ops
 from factgrid.operators import timegrid
 from factgrid.operators.pricing import attach_valid_price
@@ -17,6 +19,7 @@ from factgrid.plans.common import (
     products_of,
     sales_of,
 )
+from factgrid.sources.schemas import PRODUCT_SCHEMA
 from factgrid.sources.tables import read_table
 
 
@@ -273,8 +276,6 @@ def valid_price_changes(
     `revenue_at_valid_price`); the first window day is compared with the day
     before the window. A price appearing or vanishing (NULL) is a change.
     """
-    from datetime import timedelta
-
     days = DayWindow(start, end)
     wide = DayWindow(days.start - timedelta(days=1), days.end)
     events = read_table(spark, folder, "price_events")
@@ -296,9 +297,6 @@ def daily_revenue_parts(
     l_shipdate). The ship date is a wall-clock date-time without zone, so its
     calendar date is taken as is and placed at 00:00 UTC.
     """
-    from factgrid.functions.time import utc_midnight
-    from factgrid.sources.schemas import PRODUCT_SCHEMA
-
     parts = conform_ops.conform(
         read_table(spark, folder, "part"), PRODUCT_SCHEMA, rename={"sku_id": "p_partkey", "price": "p_retailprice"}
     )
