@@ -19,6 +19,7 @@ from factgrid.functions.time import DAY_MICROS, DaySet, DayWindow, utc_day, utc_
 from factgrid.operators import changes as change_ops
 from factgrid.operators.quality import (
     DAILY_JOB_RULES,
+    QualityGateError,
     WINDOW_JOB_RULES,
     evaluate_observed,
     observed_metrics,
@@ -37,29 +38,52 @@ from factgrid.sinks.partitioned import (
     stage_table,
     write_window,
 )
+from factgrid.sinks.run_log import now, record_runs
 from factgrid.sources.schemas import FACT_SCHEMA
 from pyspark.sql.types import DateType, StructField, StructType
 from factgrid.sources.tables import read_table
 
 
-def publish(fact: DataFrame, target: str, days: DayWindow | DaySet, rules=WINDOW_JOB_RULES) -> DataFrame:
+def publish(
+    fact: DataFrame,
+    target: str,
+    days: DayWindow | DaySet,
+    rules=WINDOW_JOB_RULES,
+    record: bool = True,
+) -> DataFrame:
     """Stage, gate and write a fact for `days`; returns the staged rows.
 
     The rule metrics are observed while the fact is staged, so the gate costs
     no extra pass over the data. Keys are unique by construction (products are
     grouped by SKU before the days are generated), so uniqueness is not
     re-checked here; `fact_report` checks it for facts of other origins.
-    Creates the table if absent. Rows outside `days` are never written.
+    Creates the table if absent. Rows outside `days` are never written. With
+    `record`, every run appends its days to the table's run log
+    (`<target>/_run_log`, hidden from readers of the table): 'failed' when the
+    gate stops it, 'success' after the write.
     """
     spark = fact.sparkSession
+    started = now()
     create_table(spark, target)
     obs = Observation("quality_gate")
     staged = stage_table(fact.observe(obs, *observed_metrics(rules)))
-    raise_on_failures(evaluate_observed(obs.get, days, rules))
+    try:
+        raise_on_failures(evaluate_observed(obs.get, days, rules))
+    except QualityGateError:
+        if record:
+            record_runs(spark, run_log_path(target), days, "failed", started, now())
+        raise
     write_window(staged, target, days)
+    if record:
+        record_runs(spark, run_log_path(target), days, "success", started, now())
     return staged
 
 
+def run_log_path(target: str) -> str:
+    """Where a table's run log lives: a hidden folder inside the table folder."""
+    return f"{target.rstrip('/')}/_run_log"
+
+
 def _days_in(frame: DataFrame, col: str = "date_id") -> DaySet:
     """Collect a bounded set of calendar days."""
     return DaySet(r[0] for r in frame.select(col).distinct().collect())

@@ -128,3 +128,18 @@ def test_catalog_table_dynamic_overwrite(spark, scratch):
     got = {(r["date_id"], r["sales"]) for r in spark.table("fact_catalog_test").collect()}
     assert got == {(date(2025, 3, 1), 1), (date(2025, 3, 2), 5)}
     spark.sql("DROP TABLE fact_catalog_test")
+
+
+def test_runs_are_recorded_in_the_table_run_log(spark, small_dir, scratch):
+    from factgrid.sinks.run_log import read_run_log
+
+    target = f"{scratch}/fact"
+    publish.publish_day(spark, small_dir, day="2025-03-03", target=target)
+    publish.publish_day(spark, small_dir, day="2025-03-03", target=target)
+    bad = spark.createDataFrame([("A", date(2025, 3, 4), 2.0, -1, -2.0)], FACT_SCHEMA)
+    with pytest.raises(QualityGateError):
+        publish.publish(bad, target, DayWindow("2025-03-04"))
+    log = sorted((r["process_date"], r["attempt"], r["status"]) for r in read_run_log(spark, publish.run_log_path(target)).collect())
+    assert log == [(date(2025, 3, 3), 1, "success"), (date(2025, 3, 3), 2, "success"), (date(2025, 3, 4), 1, "failed")]
+    # the log folder is hidden from readers of the table
+    assert read_partitioned(spark, target).select("date_id").distinct().count() == 1
