@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,22 +50,15 @@ def create_table(
     schema: StructType = FACT_SCHEMA,
     partition_by: Sequence[str] = ("date_id",),
 ) -> None:
-    """Create the partitioned table at `path` if absent; an existing table is left alone."""
-    if table_exists(spark, path, schema):
-        return
+    """Create the partitioned table at `path` if absent; an existing table is left alone.
+
+    Appending an empty frame creates the folder when it is missing and adds
+    nothing when it exists, so no existence check is needed.
+    """
     empty = spark.createDataFrame([], schema).coalesce(1)
     empty.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str, schema: StructType = FACT_SCHEMA) -> bool:
-    """Whether a table folder exists; defining a read resolves the path without a job."""
-    try:
-        spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write a frame once to a fresh folder in the shared folder and read it back.
 

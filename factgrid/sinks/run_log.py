@@ -1,26 +1,25 @@
 """An append-only run log of the publishing jobs, in the shape the catch-up jobs read.
 
-Each publish appends one row per day it wrote: run_id, process_date, attempt,
-status, started_at, finished_at. Backfill and retry read the same shape to
-decide which days still need a run.
+Each publish appends one row per day it wrote: run_id, process_date, status,
+started_at, finished_at. `read_run_log` adds attempt, the run's number among
+the runs of its day, so recording a run never has to read the log first.
+Backfill and retry read the same shape to decide which days still need a run.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from factgrid.functions.time import DaySet, DayWindow
-from factgrid.sinks.partitioned import table_exists
 
-RUN_LOG_SCHEMA = StructType(
+STORED_SCHEMA = StructType(
     [
         StructField("run_id", LongType()),
         StructField("process_date", DateType()),
-        StructField("attempt", IntegerType()),
         StructField("status", StringType()),
         StructField("started_at", TimestampType()),
         StructField("finished_at", TimestampType()),
@@ -28,12 +27,6 @@ RUN_LOG_SCHEMA = StructType(
 )
 
 
-def read_run_log(spark: SparkSession, path: str) -> DataFrame:
-    if not table_exists(spark, path, RUN_LOG_SCHEMA):
-        return spark.createDataFrame([], RUN_LOG_SCHEMA)
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
-
-
 def record_runs(
     spark: SparkSession,
     path: str,
@@ -41,29 +34,29 @@ def record_runs(
     status: str,
     started_at: datetime,
     finished_at: datetime | None = None,
-) -> DataFrame:
-    """Append one run row per day; attempt counts earlier runs of the same day.
+) -> None:
+    """Append one run row per day of `days`.
 
     The run id is the start instant in microseconds, so ids increase with
-    started_at as in the scheduler's own log. The log holds one row per run
-    and day, so reading it to number attempts stays small.
+    started_at as in the scheduler's own log.
     """
     run_id = int(started_at.timestamp() * 1_000_000)
-    log = read_run_log(spark, path)
-    earlier = log.groupBy("process_date").agg(F.count(F.lit(1)).alias("n"))
-    new = spark.range(1).select(F.explode(days.days_array()).alias("process_date"))
-    rows = new.join(earlier, "process_date", "left").select(
-        F.lit(run_id).alias("run_id"),
+    rows = [(run_id, d, status, started_at, finished_at) for d in days.days()]
+    spark.createDataFrame(rows, STORED_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """The run log with attempt = 1, 2, ... per process_date in start order."""
+    log = spark.read.schema(STORED_SCHEMA).parquet(path)
+    w = Window.partitionBy("process_date").orderBy("started_at", "run_id")
+    return log.select(
+        "run_id",
         "process_date",
-        (F.coalesce(F.col("n"), F.lit(0)) + 1).cast("int").alias("attempt"),
-        F.lit(status).alias("status"),
-        F.lit(started_at).cast("timestamp").alias("started_at"),
-        F.lit(finished_at).cast("timestamp").alias("finished_at"),
+        F.row_number().over(w).cast("int").alias("attempt"),
+        "status",
+        "started_at",
+        "finished_at",
     )
-    # The new rows depend on the log they are appended to; collect them (one per day) first.
-    fixed = spark.createDataFrame(rows.collect(), RUN_LOG_SCHEMA)
-    fixed.coalesce(1).write.mode("append").parquet(path)
-    return read_run_log(spark, path)
 
 
 def now() -> datetime:
