@@ -38,7 +38,7 @@ from factgrid.sinks.partitioned import (
     stage_table,
     write_window,
 )
-from factgrid.sinks.run_log import now, record_runs
+from factgrid.sinks.run_log import now, read_run_log, record_runs
 from factgrid.sources.schemas import FACT_SCHEMA
 from pyspark.sql.types import DateType, StructField, StructType
 from factgrid.sources.tables import read_table
@@ -135,17 +135,27 @@ def publish_window(
     return read_partitioned(spark, path).where(days.contains(F.col("date_id")))
 
 
+def _runs(spark: SparkSession, folder: str, run_log: str | None) -> DataFrame:
+    """The run log to plan from: a table's own log if given, else the folder's load_runs."""
+    return read_run_log(spark, run_log) if run_log else read_table(spark, folder, "load_runs")
+
+
 def backfill_missing_days(
     spark: SparkSession,
     folder: str,
     start: str = "2025-01-01",
     end: str = "2025-04-30",
     target: str | None = None,
+    run_log: str | None = None,
 ) -> DataFrame:
-    """Publish every scheduled day without a successful run, in one build and one write."""
+    """Publish every scheduled day without a successful run, in one build and one write.
+
+    The run log is the folder's `load_runs` table, or with `run_log` the log a
+    table keeps of its own publishes (see `run_log_path`).
+    """
     path = _target(spark, target, "fact")
     window = DayWindow(start, end)
-    runs = read_table(spark, folder, "load_runs")
+    runs = _runs(spark, folder, run_log)
     done = runs.where(F.col("status") == "success").select(F.col("process_date").alias("date_id"))
     cal = spark.range(1).select(F.explode(window.days_array()).alias("date_id"))
     missing = _days_in(cal.join(done, "date_id", "left_anti"))
@@ -156,11 +166,14 @@ def backfill_missing_days(
 
 
 def retry_failed_days(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, run_log: str | None = None
 ) -> DataFrame:
-    """Republish each day whose latest run failed or never finished and that never succeeded."""
+    """Republish each day whose latest run failed or never finished and that never succeeded.
+
+    The run log is the folder's `load_runs` table, or with `run_log` a table's own log.
+    """
     path = _target(spark, target, "fact")
-    runs = read_table(spark, folder, "load_runs")
+    runs = _runs(spark, folder, run_log)
     by_day = runs.groupBy(F.col("process_date").alias("date_id")).agg(
         F.max(F.struct("started_at", "run_id", "status"))["status"].alias("last_status"),
         F.count_if(F.col("status") == "success").alias("successes"),

@@ -143,3 +143,18 @@ def test_runs_are_recorded_in_the_table_run_log(spark, small_dir, scratch):
     assert log == [(date(2025, 3, 3), 1, "success"), (date(2025, 3, 3), 2, "success"), (date(2025, 3, 4), 1, "failed")]
     # the log folder is hidden from readers of the table
     assert read_partitioned(spark, target).select("date_id").distinct().count() == 1
+
+
+def test_backfill_and_retry_from_the_table_run_log(spark, small_dir, scratch):
+    target = f"{scratch}/fact"
+    log = publish.run_log_path(target)
+    publish.publish_day(spark, small_dir, day="2025-03-03", target=target)
+    bad = spark.createDataFrame([("A", date(2025, 3, 6), 2.0, -1, -2.0)], FACT_SCHEMA)
+    with pytest.raises(QualityGateError):
+        publish.publish(bad, target, DayWindow("2025-03-06"))
+    retried = publish.retry_failed_days(spark, small_dir, target=target, run_log=log)
+    assert [(r["date_id"], r["last_status"]) for r in retried.collect()] == [(date(2025, 3, 6), "failed")]
+    filled = publish.backfill_missing_days(spark, small_dir, start="2025-03-01", end="2025-03-07", target=target, run_log=log)
+    assert sorted(r["date_id"].day for r in filled.collect()) == [1, 2, 4, 5, 7]
+    days = {r["date_id"].day for r in read_partitioned(spark, target).select("date_id").distinct().collect()}
+    assert days == {1, 2, 3, 4, 5, 6, 7}
