@@ -1,8 +1,8 @@
 """Publishing jobs: the daily load, window loads, catch-up, retries and restatements.
 
 Every job follows the same path: build the fact for a set of days, stage it
-once in the shared folder, evaluate all quality rules in one aggregate over
-the staged rows, and only then replace exactly those day partitions. A failed
+once in the shared folder while observing the quality rule metrics, gate on
+them, and only then replace exactly those day partitions. A failed
 gate writes nothing; a rerun with the same inputs writes the same partitions.
 The sets of days are bounded by the schedule window, so the only values
 collected to the driver are day lists and rule reports.
@@ -14,6 +14,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from factgrid.functions.time import DAY_MICROS, DaySet, DayWindow, utc_day, utc_instant
 from factgrid.operators import changes as change_ops
@@ -40,7 +41,6 @@ from factgrid.sinks.partitioned import (
 )
 from factgrid.sinks.run_log import now, read_run_log, record_runs
 from factgrid.sources.schemas import FACT_SCHEMA
-from pyspark.sql.types import DateType, StructField, StructType
 from factgrid.sources.tables import read_table
 
 
