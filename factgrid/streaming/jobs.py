@@ -17,7 +17,7 @@ from factgrid.operators import landing as landing_ops
 from factgrid.operators.changes import snapshot_lines
 from factgrid.plans.common import build_daily_revenue, products_of
 from factgrid.plans.publish import publish
-from factgrid.sinks.partitioned import new_table_path, read_partitioned, replace_partitions
+from factgrid.sinks.partitioned import create_table, new_table_path, read_partitioned, replace_partitions
 from factgrid.sources.schemas import TYPED_LANDING_SCHEMA
 from factgrid.sources.tables import read_table
 from factgrid.streaming.merge import merge_partitions, source_stream
@@ -116,7 +116,7 @@ def stream_apply_changes(
     folder: str,
     base: str | None = None,
     files_per_trigger: int = 1,
-    buckets: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Upsert the streamed change feed into the order-line table.
 
@@ -124,21 +124,25 @@ def stream_apply_changes(
     hash buckets of the key. The stream keeps, per key, the change with the
     largest change_seq, so an older change arriving late or a redelivered
     change never overrides a newer one; each batch rewrites only the buckets
-    of the keys it decided. The number of buckets defaults to the session's
-    shuffle partitions, which a cluster sizes for its data volume.
+    of the keys it decided. The starting lines are written by micro-batch 0
+    together with its changes, so a restart, which resumes at a later batch,
+    never resets the table, and a replayed batch 0 writes the same result.
+    `buckets` fixes the table layout and must stay the same for a table's life.
+    An empty change feed leaves the table empty until its first batch.
     """
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = base or new_table_path(spark, "stream_order_lines")
     out = f"{base}/table"
-    start = snapshot_lines(read_table(spark, folder, "sales_bv")).withColumn("bucket", _bucket(buckets))
-    replace_partitions(start.select(*LINES_SCHEMA.names), out, ("bucket",))
+    create_table(spark, out, LINES_SCHEMA, ("bucket",))
     changes = source_stream(spark, folder, "sales_changes", files_per_trigger)
     best = changes.groupBy("order_id", "sku_id").agg(
         F.max(F.struct("change_seq", "op", "order_ts", "sales")).alias("c")
     )
 
-    def upsert(batch: DataFrame, _id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        bspark = batch.sparkSession
+        if batch_id == 0:
+            start = snapshot_lines(read_table(bspark, folder, "sales_bv")).withColumn("bucket", _bucket(buckets))
+            replace_partitions(start.select(*LINES_SCHEMA.names), out, ("bucket",))
         rows = batch.select(
             "order_id",
             "sku_id",

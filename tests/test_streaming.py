@@ -78,6 +78,24 @@ def test_apply_changes_stream_ignores_order_and_redelivery(spark, small_dir, scr
     assert rows(out) == rows(expected)
 
 
+def test_apply_changes_stream_survives_restart(spark, small_dir, scratch):
+    data = os.path.join(scratch, "data")
+    os.makedirs(data)
+    stage_folder(small_dir, data, ["sales_bv"])
+    folder = split_table(small_dir, data, "sales_changes", 4, shuffle_seed=2)
+    held = os.path.join(scratch, "held")
+    os.makedirs(held)
+    for f in sorted(os.listdir(folder))[2:]:
+        shutil.move(os.path.join(folder, f), os.path.join(held, f))
+    base = os.path.join(scratch, "job")
+    stream_apply_changes(spark, data, base=base, buckets=8)
+    for f in sorted(os.listdir(held)):
+        shutil.move(os.path.join(held, f), os.path.join(folder, f))
+    out = stream_apply_changes(spark, data, base=base, buckets=8)
+    expected = apply_sales_changes(spark, small_dir).drop("source")
+    assert rows(out) == rows(expected)
+
+
 def test_batch_change_feed_ignores_order_and_redelivery(spark, small_dir, scratch):
     data = os.path.join(scratch, "data")
     os.makedirs(data)
