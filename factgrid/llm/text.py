@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows holding about `size` bytes of `column`; a longer text stands alone."""
-    lengths = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0))
+    lengths = np.asarray(pc.binary_length(batch.column(column)).fill_null(0))
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
