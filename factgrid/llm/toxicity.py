@@ -25,6 +25,7 @@ SAMPLE_TEXTS = 40_000
 DISCOUNT = 0.75
 MARGINS = (2.0, 4.0, 7.0, 12.0)
 WINDOW = 200
+LEAST_RATIO = np.log(3.0)  # below this a word says more about topic or language than about toxicity
 PRIOR_WORDS = 40
 
 
@@ -66,7 +67,7 @@ class Lexicon:
     """Words with their log ratios; measures texts. Small enough to travel with each task."""
 
     def __init__(self, words: np.ndarray, ratios: np.ndarray):
-        told = np.abs(ratios) > 0.1
+        told = np.abs(ratios) > LEAST_RATIO
         order = np.argsort(words[told])
         self.words, self.ratios = words[told][order], ratios[told][order].astype(np.float32)
 
