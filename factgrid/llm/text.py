@@ -65,6 +65,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes; runs begin at `starts` (the first at 0) and fill `data`."""
+    lengths = np.diff(np.append(starts, len(data)))
+    place = np.arange(len(data), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
+    return mix(np.add.reduceat(_BYTE[data] * _PLACE[place & 63], starts) + lengths.astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of texts made by `words_text`, and each text's bounds among them."""
     data, bounds = text_bytes(texts)
@@ -72,11 +79,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(ends):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     starts = np.concatenate([[0], ends[:-1] + 1])
-    place = np.arange(ends[-1] + 1, dtype=np.int32) - np.repeat(starts.astype(np.int32), ends - starts + 1)
-    terms = _BYTE[data[: ends[-1] + 1]] * _PLACE[place & 63]
-    hashes = mix(np.add.reduceat(terms, starts) + (ends - starts).astype(np.uint64))
     full = ends > starts
-    return hashes[full], np.searchsorted(starts[full], bounds)
+    return run_hashes(data[: ends[-1] + 1], starts)[full], np.searchsorted(starts[full], bounds)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
