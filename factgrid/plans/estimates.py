@@ -76,22 +76,33 @@ def forecast_daily_units(
     train_start: str = "2025-01-01",
     train_end: str = "2025-04-16",
     horizon_end: str = "2025-04-30",
-    lookback_days: int = 28,
+    half_life_days: float = 14.0,
 ) -> DataFrame:
     """Forecast each product's daily units after the training window.
 
-    The forecast is the median of the product's last `lookback_days` daily
-    units (zeros included). For total absolute error the median is the best
-    constant, and on intermittent sales it beats a recent mean, which zero
-    days drag toward values that rarely occur.
+    The forecast is the weighted median of the product's daily units over the
+    whole training window, zero days included. A day's weight halves every
+    `half_life_days`. For total absolute error the median is the best constant,
+    and on intermittent sales it beats a recent mean, which zero days drag
+    toward values that rarely occur.
     """
     train = DayWindow(train_start, train_end)
     horizon = DayWindow(train.end + timedelta(days=1), horizon_end)
     series = units_series(spark, folder, train)
-    recent = F.slice(F.col("units"), -lookback_days, lookback_days)
-    s = F.array_sort(recent)
-    m = lookback_days
-    median = (F.element_at(s, (m + 1) // 2) + F.element_at(s, m // 2 + 1)) / F.lit(2.0)
+    age = lambda i: F.size("units") - 1 - i
+    weighted = F.transform("units", lambda u, i: F.struct(u.alias("units"), F.pow(F.lit(0.5), age(i) / half_life_days).alias("weight")))
+    half = F.aggregate(weighted, F.lit(0.0), lambda total, d: total + d["weight"]) / 2
+    # Walk the days from fewest to most units until half of the weight is passed.
+    start = F.struct(F.lit(0.0).alias("passed"), F.lit(0.0).alias("units"))
+    median = F.aggregate(
+        F.array_sort(weighted),
+        start,
+        lambda seen, d: F.struct(
+            (seen["passed"] + d["weight"]).alias("passed"),
+            F.when(seen["passed"] < half, d["units"].cast("double")).otherwise(seen["units"]).alias("units"),
+        ),
+        lambda seen: seen["units"],
+    )
     out = series.select("sku_id", median.alias("forecast"))
     return out.select("sku_id", F.explode(horizon.days_array()).alias("date_id"), F.col("forecast").cast("double"))
 

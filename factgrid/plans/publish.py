@@ -20,7 +20,6 @@ from factgrid.functions.time import DAY_MICROS, DaySet, DayWindow, utc_day, utc_
 from factgrid.operators import changes as change_ops
 from factgrid.operators.quality import (
     DAILY_JOB_RULES,
-    QualityGateError,
     WINDOW_JOB_RULES,
     evaluate_observed,
     observed_metrics,
@@ -59,23 +58,24 @@ def publish(
     re-checked here; `fact_report` checks it for facts of other origins.
     Creates the table if absent. Rows outside `days` are never written. With
     `record`, every run appends its days to the table's run log
-    (`<target>/_run_log`, hidden from readers of the table): 'failed' when the
-    gate stops it, 'success' after the write.
+    (`<target>/_run_log`, hidden from readers of the table): 'running' before the
+    fact is built, then 'success', or 'failed' after any error. So a day whose
+    partition may be half replaced is found by the retry job.
     """
     spark = fact.sparkSession
     started = now()
     create_table(spark, target)
-    obs = Observation("quality_gate")
-    staged = stage_table(fact.observe(obs, *observed_metrics(rules)))
+    log = lambda status, ended=None: record and record_runs(spark, run_log_path(target), days, status, started, ended)
+    log("running")
     try:
+        obs = Observation("quality_gate")
+        staged = stage_table(fact.observe(obs, *observed_metrics(rules)))
         raise_on_failures(evaluate_observed(obs.get, days, rules))
-    except QualityGateError:
-        if record:
-            record_runs(spark, run_log_path(target), days, "failed", started, now())
+        write_window(staged, target, days)
+    except Exception:
+        log("failed", now())
         raise
-    write_window(staged, target, days)
-    if record:
-        record_runs(spark, run_log_path(target), days, "success", started, now())
+    log("success", now())
     return staged
 
 
@@ -170,7 +170,9 @@ def retry_failed_days(
 ) -> DataFrame:
     """Republish each day whose latest run failed or never finished and that never succeeded.
 
-    The run log is the folder's `load_runs` table, or with `run_log` a table's own log.
+    The run log is the folder's `load_runs` table, or with `run_log` a table's own
+    log. A failed run in a table's own log may have left a partition half
+    replaced, so there a day is republished even if it had succeeded before.
     """
     path = _target(spark, target, "fact")
     runs = _runs(spark, folder, run_log)
@@ -178,7 +180,7 @@ def retry_failed_days(
         F.max(F.struct("started_at", "run_id", "status"))["status"].alias("last_status"),
         F.count_if(F.col("status") == "success").alias("successes"),
     )
-    todo = by_day.where(F.col("last_status").isin("failed", "running") & (F.col("successes") == 0)).select(
+    todo = by_day.where(F.col("last_status").isin("failed", "running") & ((F.col("successes") == 0) | F.lit(run_log is not None))).select(
         "date_id", "last_status"
     )
     days = _days_in(todo)
@@ -282,7 +284,7 @@ def sink_monthly_clustered(
     path = _target(spark, target, "fact_monthly")
     months = DayWindow(start, end).whole_months()
     fact = daily_fact(spark, folder, months).withColumn("month", F.trunc("date_id", "month"))
-    replace_partitions(fact, path, ("month",), cluster_by=("sku_id", "date_id"))
+    replace_partitions(fact, path, ("month",), cluster_by=("sku_id",), sort_by=("date_id",))
     schema = StructType(FACT_SCHEMA.fields + [StructField("month", DateType())])
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 

@@ -82,6 +82,7 @@ def replace_partitions(
     path: str,
     partition_by: Sequence[str] = ("date_id",),
     cluster_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Replace the partitions present in `df` and keep all others.
 
@@ -90,11 +91,12 @@ def replace_partitions(
     adaptive execution this is a rebalance, which also splits an oversized
     partition into several tasks; without it (as inside streaming micro-batches)
     a plain hash repartition. With `cluster_by`, rows are range-partitioned and
-    sorted so each clustering key is stored together.
+    sorted so each clustering key is stored together, in one file; `sort_by`
+    orders its rows there.
     """
     if cluster_by:
         out = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(
-            *partition_by, *cluster_by
+            *partition_by, *cluster_by, *sort_by
         )
     elif df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         out = df.hint("rebalance", *partition_by)

@@ -1,8 +1,10 @@
 """An append-only run log of the publishing jobs, in the shape the catch-up jobs read.
 
-Each publish appends one row per day it wrote: run_id, process_date, status,
-started_at, finished_at. `read_run_log` adds attempt, the run's number among
-the runs of its day, so recording a run never has to read the log first.
+Each publish appends a 'running' row per day before it starts and a row with
+its outcome after it: run_id, process_date, status, started_at, finished_at.
+`read_run_log` keeps the last row of a run and adds attempt, the run's number
+among the runs of its day, so recording never has to read the log first. A run
+that was killed stays 'running'.
 Backfill and retry read the same shape to decide which days still need a run.
 """
 
@@ -47,7 +49,9 @@ def record_runs(
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """The run log with attempt = 1, 2, ... per process_date in start order."""
-    log = spark.read.schema(STORED_SCHEMA).parquet(path)
+    rows = spark.read.schema(STORED_SCHEMA).parquet(path)
+    last = F.max(F.struct(F.col("finished_at").isNotNull().alias("ended"), "finished_at", "status", "started_at")).alias("last")
+    log = rows.groupBy("run_id", "process_date").agg(last).select("run_id", "process_date", "last.*")
     w = Window.partitionBy("process_date").orderBy("started_at", "run_id")
     return log.select(
         "run_id",

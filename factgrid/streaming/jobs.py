@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from factgrid.functions.time import DaySet, DayWindow, utc_day
 from factgrid.operators import landing as landing_ops
@@ -34,6 +36,7 @@ LINES_SCHEMA = StructType(
         StructField("sku_id", StringType()),
         StructField("order_ts", TimestampType()),
         StructField("sales", LongType()),
+        StructField("deleted", BooleanType()),
         StructField("bucket", LongType()),
     ]
 )
@@ -70,7 +73,7 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def stream_daily_units(
-    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Units per SKU and UTC day, kept current as sales loads stream in.
 
@@ -90,7 +93,7 @@ def stream_daily_units(
 
 
 def stream_late_arrival_counts(
-    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per order day, all rows and rows that arrived a day or more after the order."""
     base = base or new_table_path(spark, "stream_late_arrivals")
@@ -115,7 +118,7 @@ def stream_apply_changes(
     spark: SparkSession,
     folder: str,
     base: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     buckets: int = 64,
 ) -> DataFrame:
     """Upsert the streamed change feed into the order-line table.
@@ -128,7 +131,9 @@ def stream_apply_changes(
     together with its changes, so a restart, which resumes at a later batch,
     never resets the table, and a replayed batch 0 writes the same result.
     `buckets` fixes the table layout and must stay the same for a table's life.
-    An empty change feed leaves the table empty until its first batch.
+    Deleted lines stay in the table as marked rows, so a late older change can't
+    bring them back; the returned frame leaves them out. Without any change the
+    table holds the starting lines.
     """
     base = base or new_table_path(spark, "stream_order_lines")
     out = f"{base}/table"
@@ -138,23 +143,28 @@ def stream_apply_changes(
         F.max(F.struct("change_seq", "op", "order_ts", "sales")).alias("c")
     )
 
+    def write_start(session: SparkSession) -> None:
+        start = snapshot_lines(read_table(session, folder, "sales_bv"))
+        start = start.withColumns({"deleted": F.lit(False), "bucket": _bucket(buckets)})
+        replace_partitions(start.select(*LINES_SCHEMA.names), out, ("bucket",))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        bspark = batch.sparkSession
         if batch_id == 0:
-            start = snapshot_lines(read_table(bspark, folder, "sales_bv")).withColumn("bucket", _bucket(buckets))
-            replace_partitions(start.select(*LINES_SCHEMA.names), out, ("bucket",))
+            write_start(batch.sparkSession)
         rows = batch.select(
             "order_id",
             "sku_id",
             F.col("c.order_ts").alias("order_ts"),
             F.col("c.sales").alias("sales"),
             _bucket(buckets).alias("bucket"),
-            (F.col("c.op") == "D").alias("_deleted"),
+            (F.col("c.op") == "D").alias("deleted"),
         )
-        merge_partitions(rows, out, LINES_SCHEMA, ["order_id", "sku_id"], "bucket", deleted="_deleted")
+        merge_partitions(rows, out, LINES_SCHEMA, ["order_id", "sku_id"], "bucket")
 
     _run(best.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/_checkpoint")
-    return read_partitioned(spark, out, LINES_SCHEMA).drop("bucket")
+    if read_partitioned(spark, out, LINES_SCHEMA).isEmpty():
+        write_start(spark)
+    return read_partitioned(spark, out, LINES_SCHEMA).where(~F.col("deleted")).drop("deleted", "bucket")
 
 
 def stream_restate_days(
@@ -163,7 +173,7 @@ def stream_restate_days(
     start: str = "2025-01-01",
     end: str = "2025-04-30",
     base: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the revenue fact current while sales arrive.
 
@@ -194,7 +204,7 @@ def stream_restate_days(
 
 
 def stream_landing_quarantine(
-    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Validate landing rows as they arrive: typed rows and quarantined rows, each line once.
 
@@ -224,7 +234,7 @@ def stream_watermarked_units(
     folder: str,
     lateness: str = "2 days",
     base: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily units per SKU, each (day, SKU) emitted once after the lateness allowance.
 

@@ -21,17 +21,20 @@ from factgrid.sinks.partitioned import create_table, replace_partitions, stage_t
 
 
 def source_stream(
-    spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet table `name` of `folder`: a folder of files, or a single file.
 
     Works on any file system Spark reads: whether the table is one file is
-    decided from the files Spark lists for it.
+    decided from the files Spark lists for it. A micro-batch takes all files that
+    wait, or at most `files_per_trigger`.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(batch.schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
@@ -51,13 +54,13 @@ def merge_partitions(
     schema: StructType,
     keys: Sequence[str],
     partition: str,
-    deleted: str | None = None,
 ) -> None:
     """Upsert `updates` (full rows keyed by `keys`) into the table at `path`.
 
-    With `deleted`, rows whose `deleted` column is true remove their key.
     Only partitions holding an updated key are rewritten; a key never moves
-    between partitions because the partition is derived from the key.
+    between partitions because the partition is derived from the key. Rows are
+    never removed, since a partition left without rows would not be replaced:
+    mark deleted keys in a column and filter them on read.
     """
     spark = updates.sparkSession
     create_table(spark, path, schema, (partition,))
@@ -68,8 +71,7 @@ def merge_partitions(
             return
         existing = spark.read.schema(schema).parquet(path).where(partition_filter(partition, parts))
         kept = existing.join(upd.select(*keys), list(keys), "left_anti")
-        new = upd.where(~F.col(deleted)) if deleted else upd
-        merged = kept.unionByName(new.select(*schema.names))
+        merged = kept.unionByName(upd.select(*schema.names))
         # The merged rows are written aside first: the partitions they replace are among their inputs.
         replace_partitions(stage_table(merged, "merge"), path, (partition,))
     finally:

@@ -145,6 +145,35 @@ def test_runs_are_recorded_in_the_table_run_log(spark, small_dir, scratch):
     assert read_partitioned(spark, target).select("date_id").distinct().count() == 1
 
 
+def test_a_write_that_breaks_is_found_by_the_retry_job(spark, small_dir, scratch, monkeypatch):
+    target = f"{scratch}/fact"
+    publish.publish_day(spark, small_dir, day="2025-03-03", target=target)
+
+    def broken(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(publish, "write_window", broken)
+        publish.publish_day(spark, small_dir, day="2025-03-03", target=target)
+    retried = publish.retry_failed_days(spark, small_dir, target=target, run_log=publish.run_log_path(target))
+    assert [(r["date_id"], r["last_status"]) for r in retried.collect()] == [(date(2025, 3, 3), "failed")]
+
+
+def test_no_product_is_split_over_the_files_of_a_month(spark, small_dir, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        publish.sink_monthly_clustered(spark, small_dir, start="2025-03-10", end="2025-03-12", target=f"{scratch}/monthly")
+    finally:
+        spark.conf.unset(key)
+    files = [set(pq.read_table(f, columns=["sku_id"])["sku_id"].to_pylist()) for f in glob.glob(f"{scratch}/monthly/month=*/*.parquet")]
+    assert len(files) > 1 and sum(map(len, files)) == len(set().union(*files))
+
+
 def test_backfill_and_retry_from_the_table_run_log(spark, small_dir, scratch):
     target = f"{scratch}/fact"
     log = publish.run_log_path(target)

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 
@@ -60,10 +61,10 @@ def test_daily_units_stream_survives_restart(spark, small_dir, scratch):
     for f in sorted(os.listdir(folder))[2:]:
         shutil.move(os.path.join(folder, f), os.path.join(held, f))
     base = os.path.join(scratch, "job")
-    stream_daily_units(spark, data, base=base)
+    stream_daily_units(spark, data, base=base, files_per_trigger=1)
     for f in sorted(os.listdir(held)):
         shutil.move(os.path.join(held, f), os.path.join(folder, f))
-    out = stream_daily_units(spark, data, base=base)
+    out = stream_daily_units(spark, data, base=base, files_per_trigger=1)
     expected = daily_units(spark, small_dir).where("sku_id IS NOT NULL")
     assert rows(out) == rows(expected)
 
@@ -73,7 +74,7 @@ def test_apply_changes_stream_ignores_order_and_redelivery(spark, small_dir, scr
     os.makedirs(data)
     stage_folder(small_dir, data, ["sales_bv"])
     split_table(small_dir, data, "sales_changes", 3, shuffle_seed=7, repeat_first=True)
-    out = stream_apply_changes(spark, data, base=os.path.join(scratch, "job"))
+    out = stream_apply_changes(spark, data, base=os.path.join(scratch, "job"), files_per_trigger=1)
     expected = apply_sales_changes(spark, small_dir).drop("source")
     assert rows(out) == rows(expected)
 
@@ -88,14 +89,37 @@ def test_apply_changes_stream_survives_restart(spark, small_dir, scratch):
     for f in sorted(os.listdir(folder))[2:]:
         shutil.move(os.path.join(folder, f), os.path.join(held, f))
     base = os.path.join(scratch, "job")
-    stream_apply_changes(spark, data, base=base, buckets=8)
+    stream_apply_changes(spark, data, base=base, buckets=8, files_per_trigger=1)
     for f in sorted(os.listdir(held)):
         shutil.move(os.path.join(held, f), os.path.join(folder, f))
-    out = stream_apply_changes(spark, data, base=base, buckets=8)
+    out = stream_apply_changes(spark, data, base=base, buckets=8, files_per_trigger=1)
     expected = apply_sales_changes(spark, small_dir).drop("source")
     assert rows(out) == rows(expected)
 
 
+def change_feed(spark, folder, lines, changes):
+    """Made-up order lines and changes as the tables that the job reads."""
+    loads = "sku_id string, order_id string, sales long, order_ts timestamp, insert_timestamp_utc timestamp"
+    feed = "change_seq long, op string, order_id string, sku_id string, order_ts timestamp, sales long, commit_ts timestamp"
+    at = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    spark.createDataFrame([(s, o, n, at, at) for o, s, n in lines], loads).write.parquet(f"{folder}/sales_bv.parquet")
+    rows = [(i, op, o, s, None if op == "D" else at, n, at) for i, (op, o, s, n) in enumerate(changes)]
+    spark.createDataFrame(rows, feed).write.parquet(f"{folder}/sales_changes.parquet")
+
+
+def test_a_deleted_line_goes_even_if_it_is_alone_in_its_bucket(spark, scratch):
+    lines = [(f"o{i}", "A", i + 1) for i in range(6)]
+    change_feed(spark, scratch, lines, [("D", f"o{i}", "A", None) for i in range(3)] + [("U", "o4", "A", 9)])
+    out = stream_apply_changes(spark, scratch, base=f"{scratch}/job", buckets=64)
+    assert {r.order_id: r.sales for r in out.collect()} == {"o3": 4, "o4": 9, "o5": 6}
+
+
+def test_without_changes_the_starting_lines_are_returned(spark, scratch):
+    change_feed(spark, scratch, [("o1", "A", 2)], [])
+    out = stream_apply_changes(spark, scratch, base=f"{scratch}/job")
+    assert [(r.order_id, r.sales) for r in out.collect()] == [("o1", 2)]
+
+
 def test_batch_change_feed_ignores_order_and_redelivery(spark, small_dir, scratch):
     data = os.path.join(scratch, "data")
     os.makedirs(data)
@@ -109,7 +133,7 @@ def test_restate_stream_equals_batch_fact(spark, small_dir, scratch):
     os.makedirs(data)
     stage_folder(small_dir, data, ["product_bv"])
     split_table(small_dir, data, "sales_bv", 3, shuffle_seed=5)
-    out = stream_restate_days(spark, data, start="2025-03-01", end="2025-03-10", base=os.path.join(scratch, "job"))
+    out = stream_restate_days(spark, data, start="2025-03-01", end="2025-03-10", base=os.path.join(scratch, "job"), files_per_trigger=1)
     expected = daily_revenue(spark, small_dir, start="2025-03-01", end="2025-03-10")
     days = {r[0] for r in out.select("date_id").distinct().collect()}
     assert rows(out) == rows(expected.where(expected.date_id.isin(list(days))))
@@ -119,7 +143,7 @@ def test_landing_stream_writes_each_line_once(spark, small_dir, scratch):
     data = os.path.join(scratch, "data")
     os.makedirs(data)
     split_table(small_dir, data, "sales_landing", 3, repeat_first=True)
-    out = stream_landing_quarantine(spark, data, base=os.path.join(scratch, "job"))
+    out = stream_landing_quarantine(spark, data, base=os.path.join(scratch, "job"), files_per_trigger=1)
     expected = ingest_sales_landing(spark, small_dir, target=os.path.join(scratch, "batch"))
     assert rows(out) == rows(expected)
 
@@ -128,7 +152,7 @@ def test_late_arrival_counts_stream(spark, small_dir, scratch):
     data = os.path.join(scratch, "data")
     os.makedirs(data)
     split_table(small_dir, data, "sales_bv", 3, shuffle_seed=9)
-    out = stream_late_arrival_counts(spark, data, base=os.path.join(scratch, "job"))
+    out = stream_late_arrival_counts(spark, data, base=os.path.join(scratch, "job"), files_per_trigger=1)
     report = late_arrival_report(spark, small_dir)
     expected = report.selectExpr("date_id", "rows", "within_7d + later AS late_rows")
     assert rows(out) == rows(expected)
@@ -138,7 +162,7 @@ def test_watermarked_units_emit_closed_days_once(spark, small_dir, scratch):
     data = os.path.join(scratch, "data")
     os.makedirs(data)
     split_table(small_dir, data, "sales_bv", 3)
-    out = stream_watermarked_units(spark, data, base=os.path.join(scratch, "job"))
+    out = stream_watermarked_units(spark, data, base=os.path.join(scratch, "job"), files_per_trigger=1)
     assert out.count() == out.select("sku_id", "date_id").distinct().count()
     batch = {(r["sku_id"], r["date_id"]): r["sales"] for r in daily_units(spark, small_dir).collect()}
     # a day emitted from a single batch of all rows carries the batch total
@@ -171,7 +195,7 @@ def test_watermark_discards_rows_for_closed_days(spark, scratch):
         f = os.path.join(folder, f"part-{i}.parquet")
         pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), f)
         os.utime(f, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
-    out = stream_watermarked_units(spark, data, lateness="2 days", base=os.path.join(scratch, "job"))
+    out = stream_watermarked_units(spark, data, lateness="2 days", base=os.path.join(scratch, "job"), files_per_trigger=1)
     got = {(r["date_id"].day, r["sales"]) for r in out.collect()}
     # 1 March keeps only its on-time units; 3 and 4 March close after the 9 March row; 9 March stays open
     assert got == {(1, 2), (3, 7), (4, 3)}
