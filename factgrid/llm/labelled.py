@@ -20,7 +20,9 @@ def label_sample(labels: DataFrame, id_col: str, label: Column, size: int) -> Da
     """
     known = labels.select(F.col(id_col).alias("id"), label.alias("label")).where(~held_out("id") & F.col("label").isNotNull())
     counts = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "label").limit(1000).collect()}
-    share = size / max(1, len(counts))
-    limit = F.create_map(*[F.lit(x) for k, n in (counts or {"": 1}).items() for x in (k, min(1.0, share / n))])
+    if not counts:
+        return known.where(F.lit(False))
+    share = size / len(counts)
+    limit = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, share / n))])
     place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return known.where(place < F.try_element_at(limit, F.col("label")))
