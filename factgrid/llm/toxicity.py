@@ -1,7 +1,7 @@
 """Toxicity scores from class-conditional Kneser-Ney word models.
 
-Two models, toxic and ordinary, count in how many texts a word occurs (its
-spread, not its frequency). They back off to counts that both share: wholly for
+Two models, toxic and ordinary, count after how many different words a word
+occurs (its spread, not its frequency), so copies of a text add nothing. They back off to counts that both share: wholly for
 words whose counts don't stand out, by a discount for the others. A rare word
 therefore scores alike under both, and only words that one class uses clearly
 more often tell them apart.
@@ -29,22 +29,20 @@ LEAST_RATIO = np.log(3.0)  # below this a word says more about topic or language
 PRIOR_WORDS = 40
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts per word by fold and class, summed over each slice."""
+def _word_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the word before it, once per slice, fold and class (`group`: twice the fold plus the label)."""
     for batch in batches:
         for part in slices(batch, "words"):
             words, bounds = word_hashes(part.column("words"))
-            text = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            order = np.lexsort((text, words))
-            words, text = words[order], text[order]
+            before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[: len(words)]
+            before[bounds[:-1][bounds[:-1] < len(words)]] = 0
+            group = np.repeat(np.asarray(part.column("fold")) * 2 + np.asarray(part.column("label")), np.diff(bounds))
+            order = np.lexsort((group, before, words))
+            words, before, group = words[order], before[order], group[order]
             first = np.ones(len(words), bool)
-            first[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
-            words, text = words[first], text[first]
-            group = (np.asarray(part.column("fold")) * 2 + np.asarray(part.column("label")))[text]
-            known, index = np.unique(words, return_inverse=True)
-            counts = np.zeros((4, len(known)), np.int64)
-            np.add.at(counts, (group, index), 1)
-            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), *map(pa.array, counts)], ["word", "o0", "t0", "o1", "t1"])
+            first[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1]) | (group[1:] != group[:-1])
+            columns = [words[first].view(np.int64), before[first].view(np.int64), group[first].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "before", "group"])
 
 
 def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, margin: float) -> np.ndarray:
@@ -125,8 +123,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
         .select(words_text(F.col("text")).alias("words"), "label", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("fold"))
     )
     counted = (
-        texts.mapInArrow(_count_words, "word long, o0 long, t0 long, o1 long, t1 long")
-        .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("o0", "t0", "o1", "t1")]).where("o0 + t0 + o1 + t1 > 1")
+        texts.mapInArrow(_word_contexts, "word long, before long, group int").distinct()
+        .groupBy("word").agg(*[F.count_if(F.col("group") == i).alias(c) for i, c in enumerate(("o0", "t0", "o1", "t1"))])
+        .where("o0 + t0 + o1 + t1 > 1")
         .toArrow()
     )
     words = counted["word"].to_numpy().view(np.uint64)
