@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factgrid.llm.text import mix, slices, word_hashes, words_text
@@ -20,7 +20,6 @@ from factgrid.sources.tables import read_table
 
 VOCABULARY = 1 << 16
 PAIRS = 1 << 18
-CHUNK = 1 << 12
 
 
 def _events(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,27 +31,26 @@ def _events(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return word, pair, before
 
 
-def count_events(texts: DataFrame) -> DataFrame:
-    """Sum word and pair counts over `words` (from `words_text`), for all rows and for those marked `target`.
+def count_events(texts: DataFrame) -> np.ndarray:
+    """How often each word and each pair of the vocabulary occurs in all rows of `words` (from `words_text`).
 
-    Each task adds up counts in fixed arrays and passes on the used entries, so
+    Each task adds up counts in a fixed array and passes on the used entries, so
     what is shuffled grows with the number of tasks and not of words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, VOCABULARY + PAIRS), np.int64)
+        total = np.zeros(VOCABULARY + PAIRS, np.int64)
         for batch in batches:
             for part in slices(batch, "words"):
-                hashes, bounds = word_hashes(part.column("words"))
-                word, pair, _ = _events(hashes, bounds)
-                chosen = np.repeat(np.asarray(part.column("target").fill_null(False), bool), np.diff(bounds))
-                for i, own in enumerate((slice(None), chosen)):
-                    totals[i] += np.bincount(np.concatenate([word[own], pair[own] + VOCABULARY]), minlength=VOCABULARY + PAIRS)
-        some = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[0][some]), pa.array(totals[1][some])], ["event", "background", "target"])
+                word, pair, _ = _events(*word_hashes(part.column("words")))
+                total += np.bincount(np.concatenate([word, pair + VOCABULARY]), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["event", "n"])
 
-    counted = texts.mapInArrow(count, "event long, background long, target long")
-    return counted.groupBy("event").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    found = texts.mapInArrow(count, "event long, n long").groupBy("event").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(VOCABULARY + PAIRS, np.int64)  # the result has at most one row per entry
+    counts[found["event"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 class BigramModel:
@@ -71,20 +69,20 @@ class BigramModel:
         return -np.log(self.weight * seen + (1 - self.weight) * self.word[word])
 
 
-def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts: `id_col`, `words`, `target_loss`, `background_loss` and `difference`.
 
-    Losses are means per word in nats. The difference is target minus background
-    loss: the lower, the more a text is like the documents where `is_target`
-    holds. Null texts and texts without words have 0 words and null losses.
-    Repeated rows are counted and scored as often as they occur. Without any
-    target document, the target model knows nothing and all words are equal to it.
+    The target model is counted over all texts of `target`, the background model
+    over all of `docs`. Losses are means per word in nats. The difference is
+    target minus background loss: the lower, the more a text is like those of
+    `target`. Null texts and texts without words have 0 words and null losses.
+    Repeated rows are counted and scored as often as they occur. If `target` is
+    empty, its model knows nothing and all words are equal to it.
     """
-    texts = docs.select(F.col(id_col).alias("id"), words_text(F.col(text_col)).alias("words"), is_target.alias("target"))
-    counts = np.zeros((2, VOCABULARY + PAIRS), np.int64)
-    found = count_events(texts.select("words", "target")).toArrow()  # at most one row per number of the vocabulary
-    counts[:, found["event"].to_numpy()] = found["background"].to_numpy(), found["target"].to_numpy()
-    models = docs.sparkSession.sparkContext.broadcast((BigramModel(counts[1]), BigramModel(counts[0])))
+    texts = docs.select(F.col(id_col).alias("id"), words_text(F.col(text_col)).alias("words"))
+    background = BigramModel(count_events(texts.select("words")))
+    wanted = BigramModel(count_events(target.select(words_text(F.col(text_col)).alias("words"))))
+    models = docs.sparkSession.sparkContext.broadcast((wanted, background))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,11 +95,12 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n), *losses], [id_col, "words", "target_loss", "background_loss", "difference"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return texts.select("id", "words").mapInArrow(score, f"`{id_col}` {kind}, words long, target_loss double, background_loss double, difference double")
+    return texts.mapInArrow(score, f"`{id_col}` {kind}, words long, target_loss double, background_loss double, difference double")
 
 
 def document_quality_difference(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled as good than like the whole corpus."""
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return cross_entropy_difference(docs.join(good, "doc_id", "left"), F.coalesce("good", F.lit(False)))
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    # Labels grow with the documents, so both sides are shuffled at every size; scoring itself needs no join.
+    return cross_entropy_difference(docs, docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi"))

@@ -66,12 +66,20 @@ def test_cross_entropy_difference_separates_the_target(spark):
     make = lambda letter: " ".join(pick.choices([letter + str(k) for k in range(50)] + ["the", "of"], k=60))
     rows = [(i, make("ab"[i % 2]), i % 2 == 0 and i < 100) for i in range(200)] + [(500, None, True), (501, "?", False), (502, "a1 a2", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
-    found = {r.doc_id: r for r in cross_entropy_difference(df, F.col("good")).collect()}
+    found = {r.doc_id: r for r in cross_entropy_difference(df, df.where("good")).collect()}
     assert max(found[i].difference for i in range(0, 200, 2)) < min(found[i].difference for i in range(1, 200, 2))
     assert found[500].words == 0 and found[500].difference is None and found[501].target_loss is None
     assert math.isclose(found[3].difference, found[3].target_loss - found[3].background_loss)
 
 
+def test_cross_entropy_difference_without_texts(spark):
+    df = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "")], "doc_id long, text string")
+    rows = cross_entropy_difference(df, df.limit(0)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.words) for r in rows] == [(1, 2), (1, 2), (2, 0)]
+    assert rows[0] == rows[1] and rows[0].target_loss > rows[0].background_loss
+    assert cross_entropy_difference(df.limit(0), df).collect() == []
+
+
 PAGES = [(3, "http://a b/", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\n" * 50), (6, "u", "x" * 3_000_000)]
 
 
