@@ -59,7 +59,11 @@ def fact_report(
     days: DayWindow | DaySet | None = None,
     rules: Sequence[str] = DEFAULT_RULES,
 ) -> DataFrame:
-    """Evaluate the rules in one aggregate; one row per rule: (rule, violations, passed)."""
+    """Evaluate the rules in one pass; one row per rule: (rule, violations, passed).
+
+    Repeated keys are found by grouping on the plain key columns, which reuses
+    a partitioning by product instead of shuffling the fact.
+    """
     aggs: dict[str, Column] = {}
     if "null_keys" in rules:
         aggs["null_keys"] = F.count_if(null_keys())
@@ -72,8 +76,11 @@ def fact_report(
         aggs["_days"] = F.collect_set("date_id")
         aggs["_null_day"] = F.count_if(F.col("date_id").isNull())
     if "duplicate_keys" in rules:
-        aggs["_rows"] = F.count(F.lit(1))
-        aggs["_keys"] = F.count_distinct(F.struct("sku_id", "date_id"))
+        counts = [k for k in aggs if k != "_days"]
+        per_key = fact.groupBy("sku_id", "date_id").agg(F.count(F.lit(1)).alias("_rows"), *[aggs[k].alias(k) for k in counts])
+        aggs |= {k: F.coalesce(F.sum(k), F.lit(0)) for k in counts}
+        aggs["_repeats"] = F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))
+        fact = per_key
     one = fact.agg(*[v.alias(k) for k, v in aggs.items()])
 
     out: list[tuple[str, Column]] = []
@@ -88,7 +95,7 @@ def fact_report(
             unexpected = F.size(F.array_except(F.col("_days"), requested))
             out.append((rule, (missing + unexpected).cast("long")))
         elif rule == "duplicate_keys":
-            out.append((rule, F.col("_rows") - F.col("_keys")))
+            out.append((rule, F.col("_repeats")))
         elif rule == "single_day":
             n = F.size(F.col("_days")) + F.when(F.col("_null_day") > 0, 1).otherwise(0)
             out.append((rule, F.abs(n - 1).cast("long")))

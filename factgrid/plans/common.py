@@ -50,3 +50,9 @@ def build_daily_revenue(products: DataFrame, sales: DataFrame, days: Days) -> Da
 def daily_fact(spark: SparkSession, folder: str, days: Days) -> DataFrame:
     """`build_daily_revenue` over the folder's product and sales tables."""
     return build_daily_revenue(products_of(spark, folder), sales_of(spark, folder), days)
+
+
+def sold_days(spark: SparkSession, folder: str, days: Days) -> DataFrame:
+    """The fact's rows with sales: (sku_id, date_id, sales, price), without building the days that sold nothing."""
+    units = daily_units(sales_of(spark, folder).where(F.col("sku_id").isNotNull()), days)
+    return units.join(products_of(spark, folder).select("sku_id", "price"), "sku_id")

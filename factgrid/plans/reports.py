@@ -9,7 +9,7 @@ from factgrid.functions.time import DayWindow, utc_day
 from factgrid.operators.joins import join_small
 from factgrid.operators import versions
 from factgrid.operators.versions import latest_sales_lines
-from factgrid.plans.common import daily_fact
+from factgrid.plans.common import sold_days
 from factgrid.sources.tables import read_table
 
 HOUR_MICROS = 3_600_000_000
@@ -105,8 +105,7 @@ def reconcile_units(
 ) -> DataFrame:
     """Per day: units in the fact, units in the source, units of unknown SKUs, and the gap."""
     days = DayWindow(start, end)
-    fact = daily_fact(spark, folder, days)
-    fact_units = fact.groupBy("date_id").agg(F.sum("sales").alias("fact_units"))
+    fact_units = sold_days(spark, folder, days).groupBy("date_id").agg(F.sum("sales").alias("fact_units"))
     sales = read_table(spark, folder, "sales_bv").where(
         (F.col("sales") > 0) & days.ts_filter("order_ts")
     )

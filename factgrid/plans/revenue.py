@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factgrid.functions.time import DayWindow, utc_day, utc_midnight
+from factgrid.functions.time import DaySet, DayWindow, utc_day, utc_midnight
 from factgrid.operators import conform as conform_ops
 from factgrid.operators import timegrid
 from factgrid.operators.pricing import attach_valid_price
@@ -18,6 +18,7 @@ from factgrid.plans.common import (
     fact_columns,
     products_of,
     sales_of,
+    sold_days,
 )
 from factgrid.sources.schemas import PRODUCT_SCHEMA
 from factgrid.sources.tables import read_table
@@ -132,32 +133,58 @@ def dynamic_vs_static_revenue(
 def monthly_revenue_by_sku(
     spark: SparkSession, folder: str, start: str = "2025-01-01", end: str = "2025-04-30"
 ) -> DataFrame:
-    """The dense fact rolled up to product and month.
+    """The fact rolled up to product and month, months without sales included.
 
-    The fact is hash-partitioned by sku_id, so grouping by (sku_id, month)
-    needs no further exchange.
+    Only days with sales are summed. The months are generated after the join,
+    so neither a day grid nor a month grid is shuffled.
     """
-    fact = daily_fact(spark, folder, DayWindow(start, end))
-    return fact.groupBy("sku_id", F.trunc("date_id", "month").alias("month")).agg(
-        F.sum("sales").alias("sales"),
-        F.sum("revenue").alias("revenue"),
-        F.count_if(F.col("sales") > 0).alias("days_with_sales"),
+    days = DayWindow(start, end)
+    months = DaySet(d.replace(day=1) for d in days.days())
+    sold = timegrid.daily_units(sales_of(spark, folder).where(F.col("sku_id").isNotNull()), days)
+    monthly = sold.groupBy("sku_id", F.trunc("date_id", "month").alias("month")).agg(
+        F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("days_with_sales")
+    )
+    products = products_of(spark, folder).select("sku_id", "price")
+    sales = F.coalesce(F.col("sales"), F.lit(0))
+    return timegrid.densify(products, months, day="month", units=monthly).select(
+        "sku_id",
+        "month",
+        sales.alias("sales"),
+        (F.col("price") * sales).alias("revenue"),
+        F.coalesce(F.col("days_with_sales"), F.lit(0)).alias("days_with_sales"),
     )
 
 
 def daily_revenue_totals(
     spark: SparkSession, folder: str, start: str = "2025-01-01", end: str = "2025-04-30"
 ) -> DataFrame:
-    """Per day: products, products sold, units, revenue and units sold without a price."""
-    fact = daily_fact(spark, folder, DayWindow(start, end))
-    return fact.groupBy("date_id").agg(
-        F.count(F.lit(1)).alias("products"),
-        F.count_if(F.col("sales") > 0).alias("products_sold"),
+    """Per day: products, products sold, units, revenue and units sold without a price.
+
+    Days that sold nothing add only zeros, so the sums run over days with sales.
+    `_none` is what all products together earn on a day without sales: 0, or
+    NULL if none has a price.
+    """
+    days = DayWindow(start, end)
+    catalog = products_of(spark, folder).agg(F.count(F.lit(1)).alias("products"), F.sum(F.col("price") * 0).alias("_none"))
+    totals = sold_days(spark, folder, days).groupBy("date_id").agg(
+        F.count(F.lit(1)).alias("products_sold"),
         F.sum("sales").alias("units"),
-        F.sum("revenue").alias("revenue"),
+        F.sum(F.col("price") * F.col("sales")).alias("revenue"),
         F.sum(F.when(F.col("price").isNull(), F.col("sales")).otherwise(F.lit(0))).alias("unpriced_units"),
     )
 
+    def or_zero(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).alias(name)
+
+    return timegrid.day_grid(catalog.where("products > 0"), days).join(totals, "date_id", "left").select(
+        "date_id",
+        "products",
+        or_zero("products_sold"),
+        or_zero("units"),
+        (F.col("_none") + or_zero("revenue")).alias("revenue"),
+        or_zero("unpriced_units"),
+    )
+
 
 def top_skus_by_revenue(
     spark: SparkSession, folder: str, start: str = "2025-03-01", end: str = "2025-03-31", k: int = 10
@@ -170,8 +197,7 @@ def top_skus_by_revenue(
     most k rows per task however many products sold.
     """
     days = DayWindow(start, end)
-    units = timegrid.daily_units(sales_of(spark, folder).where(F.col("sku_id").isNotNull()), days)
-    priced = units.join(products_of(spark, folder), "sku_id").select(
+    priced = sold_days(spark, folder, days).select(
         "date_id", "sku_id", "sales", (F.col("price") * F.col("sales")).alias("revenue")
     )
     w = Window.partitionBy("date_id").orderBy(F.desc("revenue"), F.asc("sku_id"))

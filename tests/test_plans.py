@@ -1,6 +1,6 @@
 """Physical plans: filters reach the scan, the grid is never shuffled, no Python in the hot path."""
 
-from factgrid.plans import reports, revenue
+from factgrid.plans import quality, reports, revenue
 
 
 def plan_of(df) -> str:
@@ -64,3 +64,14 @@ def test_sales_are_summed_before_they_are_shuffled(spark, small_dir):
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and i < scan]
     nearest = max(exchanges)
     assert any("partial_sum" in line for line in lines[nearest:scan])
+
+
+def test_quality_report_does_not_shuffle_the_grid(spark, small_dir):
+    lines = plan_of(quality.quality_report(spark, small_dir)).splitlines()
+    grid = next(i for i, line in enumerate(lines) if "Generate posexplode" in line)
+    assert not any("Exchange hashpartitioning" in line for line in lines[:grid])
+
+
+def test_day_totals_build_no_product_days(spark, small_dir):
+    for job in (revenue.daily_revenue_totals, reports.reconcile_units):
+        assert "posexplode" not in plan_of(job(spark, small_dir))
