@@ -32,10 +32,12 @@ from factgrid.plans.reports import late_rows, published_days
 from factgrid.plans.revenue import valid_price_dense
 from factgrid.sinks.partitioned import (
     create_table,
+    group_rows,
     new_table_path,
     read_partitioned,
     replace_partitions,
     stage_table,
+    staged_table,
     write_window,
 )
 from factgrid.sinks.run_log import now, read_run_log, record_runs
@@ -50,10 +52,11 @@ def publish(
     rules=WINDOW_JOB_RULES,
     record: bool = True,
 ) -> DataFrame:
-    """Stage, gate and write a fact for `days`; returns the staged rows.
+    """Stage, gate and write a fact for `days`; returns the table's rows of these days.
 
     The rule metrics are observed while the fact is staged, so the gate costs
-    no extra pass over the data. Keys are unique by construction (products are
+    no extra pass over the data. Rows are grouped by day before staging, which
+    also serves the final write; the staged copy is removed in any case. Keys are unique by construction (products are
     grouped by SKU before the days are generated), so uniqueness is not
     re-checked here; `fact_report` checks it for facts of other origins.
     Creates the table if absent. Rows outside `days` are never written. With
@@ -69,14 +72,14 @@ def publish(
     log("running")
     try:
         obs = Observation("quality_gate")
-        staged = stage_table(fact.observe(obs, *observed_metrics(rules)))
-        raise_on_failures(evaluate_observed(obs.get, days, rules))
-        write_window(staged, target, days)
+        with staged_table(group_rows(fact, ("date_id",)).observe(obs, *observed_metrics(rules))) as staged:
+            raise_on_failures(evaluate_observed(obs.get, days, rules))
+            write_window(staged, target, days, grouped=True)
     except Exception:
         log("failed", now())
         raise
     log("success", now())
-    return staged
+    return read_partitioned(spark, target).where(days.contains(F.col("date_id")))
 
 
 def run_log_path(target: str) -> str:

@@ -12,6 +12,8 @@ per table a failed run is repaired by running it again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +72,38 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged_table(df: DataFrame, name: str = "stage", keep_failed: bool = False) -> Iterator[DataFrame]:
+    """Like `stage_table`, for a copy that is needed only within a `with` block; its files go at the end.
+
+    With `keep_failed` they stay if the block fails, for when they may be the
+    only whole copy of the rows.
+    """
+    spark = df.sparkSession
+    path = new_table_path(spark, f"_{name}")
+    done = False
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+        done = True
+    finally:
+        if done or not keep_failed:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def group_rows(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each partition together, so that a few tasks write it.
+
+    With adaptive execution this is a rebalance, which also splits an oversized
+    partition into several tasks; without it (as inside streaming micro-batches)
+    a plain hash repartition.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return df.hint("rebalance", *partition_by)
+    return df.repartition(*partition_by)
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType = FACT_SCHEMA
 ) -> DataFrame:
@@ -83,14 +117,13 @@ def replace_partitions(
     partition_by: Sequence[str] = ("date_id",),
     cluster_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    grouped: bool = False,
 ) -> None:
     """Replace the partitions present in `df` and keep all others.
 
     Rows are grouped by the partition columns first, so each partition is
-    written by a few tasks as a few files instead of one file per task. With
-    adaptive execution this is a rebalance, which also splits an oversized
-    partition into several tasks; without it (as inside streaming micro-batches)
-    a plain hash repartition. With `cluster_by`, rows are range-partitioned and
+    written by a few tasks as a few files instead of one file per task; `grouped`
+    says that they already are. With `cluster_by`, rows are range-partitioned and
     sorted so each clustering key is stored together, in one file; `sort_by`
     orders its rows there.
     """
@@ -98,10 +131,8 @@ def replace_partitions(
         out = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(
             *partition_by, *cluster_by, *sort_by
         )
-    elif df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        out = df.hint("rebalance", *partition_by)
     else:
-        out = df.repartition(*partition_by)
+        out = df if grouped else group_rows(df, partition_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -110,9 +141,9 @@ def replace_partitions(
     )
 
 
-def write_window(df: DataFrame, path: str, days: DayWindow | DaySet, day: str = "date_id") -> None:
+def write_window(df: DataFrame, path: str, days: DayWindow | DaySet, day: str = "date_id", grouped: bool = False) -> None:
     """Replace the window's day partitions; rows outside the window are dropped silently."""
-    replace_partitions(df.where(days.contains(F.col(day))), path, (day,))
+    replace_partitions(df.where(days.contains(F.col(day))), path, (day,), grouped=grouped)
 
 
 def create_catalog_table(

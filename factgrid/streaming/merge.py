@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from pyspark import StorageLevel
 
-from factgrid.sinks.partitioned import create_table, replace_partitions, stage_table
+from factgrid.sinks.partitioned import create_table, replace_partitions, staged_table
 
 
 def source_stream(
@@ -73,6 +73,7 @@ def merge_partitions(
         kept = existing.join(upd.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(upd.select(*schema.names))
         # The merged rows are written aside first: the partitions they replace are among their inputs.
-        replace_partitions(stage_table(merged, "merge"), path, (partition,))
+        with staged_table(merged, "merge", keep_failed=True) as whole:
+            replace_partitions(whole, path, (partition,))
     finally:
         upd.unpersist()

@@ -149,7 +149,7 @@ def test_a_write_that_breaks_is_found_by_the_retry_job(spark, small_dir, scratch
     target = f"{scratch}/fact"
     publish.publish_day(spark, small_dir, day="2025-03-03", target=target)
 
-    def broken(*_):
+    def broken(*_, **__):
         raise OSError("disk full")
 
     with monkeypatch.context() as m, pytest.raises(OSError):
@@ -187,3 +187,18 @@ def test_backfill_and_retry_from_the_table_run_log(spark, small_dir, scratch):
     assert sorted(r["date_id"].day for r in filled.collect()) == [1, 2, 4, 5, 7]
     days = {r["date_id"].day for r in read_partitioned(spark, target).select("date_id").distinct().collect()}
     assert days == {1, 2, 3, 4, 5, 6, 7}
+
+
+def test_publishing_leaves_no_staged_copy_and_few_files(spark, small_dir, scratch):
+    import glob
+
+    from factgrid.sinks.partitioned import shared_dir
+
+    staged = lambda: set(glob.glob(f"{shared_dir(spark)}/factgrid-tables/_stage-*"))
+    before, target = staged(), f"{scratch}/fact"
+    publish.publish_window(spark, small_dir, start="2025-03-01", end="2025-03-05", target=target)
+    bad = spark.createDataFrame([("A", date(2025, 3, 6), 2.0, -1, -2.0)], FACT_SCHEMA)
+    with pytest.raises(QualityGateError):
+        publish.publish(bad, target, DayWindow("2025-03-06"))
+    assert staged() == before
+    assert len(glob.glob(f"{target}/date_id=*/*.parquet")) == 5
