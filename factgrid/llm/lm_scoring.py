@@ -1,9 +1,16 @@
 """Cross-entropy difference scores: how much more a text reads like a target corpus.
 
 Two bigram models of equal form are counted over whole corpora: one over the
-target documents, one over all documents as background. They share one
-vocabulary of hashed words and word pairs, so their losses are comparable. A
-document's score is the mean difference of their losses per word.
+target documents, one over all documents as background. Both count every
+distinct word and word pair, so they grow with the corpora, and they share one
+vocabulary, so their losses are comparable. A document's score is the mean
+difference of their losses per word.
+
+No machine holds a whole model. Documents are dealt into parts of bounded size,
+and keys (hashes of words and pairs) into ranges. Each part sends its distinct
+keys with their numbers to the ranges, which add them up and answer with the
+totals. A frequent word or pair is thus sent once per part, however many
+documents have it.
 """
 
 from __future__ import annotations
@@ -18,89 +25,137 @@ from pyspark.sql import functions as F
 from factgrid.llm.text import mix, slices, word_hashes, words_text
 from factgrid.sources.tables import read_table
 
-VOCABULARY = 1 << 16
-PAIRS = 1 << 18
+PART_BYTES = 12 << 20
+RANGE_BYTES = 16 << 20
+WEIGHT = 0.5
+START = np.uint64(1)  # the key that stands before a text's first word
+ASKED = "range int, part int, keys binary, n binary"
+TOLD = "part int, range int, target binary, background binary, vocabulary long, target_words long, background_words long"
 
 
 def _events(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers, pair numbers (with the word before, or the text's start) and the number before each."""
-    word = (words >> np.uint64(48)).astype(np.int64)
-    before = np.concatenate([[VOCABULARY], word[:-1]]) if len(word) else word
-    before[bounds[:-1][bounds[:-1] < len(word)]] = VOCABULARY
-    pair = (mix((before * (VOCABULARY + 1) + word).astype(np.uint64)) >> np.uint64(46)).astype(np.int64)
-    return word, pair, before
+    """Keys of each word, of each pair with the word before (or the text's start), and of each start.
 
-
-def count_events(texts: DataFrame) -> np.ndarray:
-    """How often each word and each pair of the vocabulary occurs in all rows of `words` (from `words_text`).
-
-    Each task adds up counts in a fixed array and passes on the used entries, so
-    what is shuffled grows with the number of tasks and not of words.
+    Keys of words are even, all others odd.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(VOCABULARY + PAIRS, np.int64)
-        for batch in batches:
-            for part in slices(batch, "words"):
-                word, pair, _ = _events(*word_hashes(part.column("words")))
-                total += np.bincount(np.concatenate([word, pair + VOCABULARY]), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["event", "n"])
-
-    found = texts.mapInArrow(count, "event long, n long").groupBy("event").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(VOCABULARY + PAIRS, np.int64)  # the result has at most one row per entry
-    counts[found["event"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-class BigramModel:
-    """Interpolated bigram and word frequencies over the shared vocabulary, with add-one smoothing of words."""
-
-    def __init__(self, counts: np.ndarray, weight: float = 0.5):
-        words, pairs = counts[:VOCABULARY].astype(float), counts[VOCABULARY:].astype(float)
-        self.word = ((words + 1) / (words.sum() + VOCABULARY)).astype(np.float32)
-        self.pair, self.weight = pairs.astype(np.float32), weight
-        # The start of a text comes before as many words as there are texts; its exact number hardly matters.
-        self.before = np.append(words, max(1.0, words.max(initial=0))).astype(np.float32)
-
-    def loss(self, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word after the one before it."""
-        seen = np.minimum(self.pair[pair] / np.maximum(self.before[before], 1), 1)
-        return -np.log(self.weight * seen + (1 - self.weight) * self.word[word])
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    word = words & ~np.uint64(1)
+    first = bounds[:-1][np.diff(bounds) > 0]
+    before = np.roll(word, 1)
+    before[first] = START
+    return word, mix(before * np.uint64(0x9E3779B97F4A7C15) + word) | np.uint64(1), np.full(len(first), START)
+
+
+def _bytes(texts: DataFrame, text_col: str) -> int:
+    return texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+
+
+def _pack(x: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first the lowest byte of all, then the next."""
+    planes = np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T)
+    return len(x).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(n)
+
+
+def _column(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(table.column(name).chunks) if table.num_rows else pa.array([], table.schema.field(name).type)
+
+
+def _ask(words: pa.Array, ranges: int, part: int) -> pa.RecordBatch:
+    """The distinct keys of some texts and their numbers, one row per range, also where a range gets none."""
+    keys, n = np.unique(np.concatenate(_events(*word_hashes(words))), return_counts=True)
+    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+    # Sorted keys lie close together, so the steps between them take fewer bytes.
+    steps = [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]
+    numbers = [_pack(n[a:b].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
+    columns = [pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.full(ranges, part, np.int32)), pa.array(steps, pa.binary()), pa.array(numbers, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["range", "part", "keys", "n"])
+
+
+def _tell(table: pa.Table) -> pa.Table:
+    """Answer each part of the background with both corpora's totals of its keys in one range."""
+    parts = table.column("part").to_numpy(zero_copy_only=False)
+    asked = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
+    n = np.concatenate([_unpack(x.as_py(), np.uint32) for x in table.column("n")])
+    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+    cuts = np.concatenate([[0], np.cumsum([len(x) for x in asked])])
+    wanted = np.repeat(parts < 0, np.diff(cuts))
+    target, background = (np.bincount(at[x], n[x], len(keys)) for x in (wanted, ~wanted))
+    word = keys & np.uint64(1) == 0
+    rows = np.flatnonzero(parts >= 0)
+    cut = lambda x: pa.array([_pack(x[at[cuts[i] : cuts[i + 1]]].astype(np.int64)) for i in rows], pa.binary())
+    same = lambda x: pa.array(np.full(len(rows), int(x), np.int64))
+    columns = [
+        pa.array(parts[rows].astype(np.int32)), table.column("range").combine_chunks().take(pa.array(rows)), cut(target), cut(background),
+        same(word.sum()), same(target[word].sum()), same(background[word].sum()),
+    ]
+    return pa.table(columns, [c.split(" ")[0] for c in TOLD.split(", ")])
+
+
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text", within: bool = False
+) -> DataFrame:
     """Score whole texts: `id_col`, `words`, `target_loss`, `background_loss` and `difference`.
 
     The target model is counted over all texts of `target`, the background model
-    over all of `docs`. Losses are means per word in nats. The difference is
-    target minus background loss: the lower, the more a text is like those of
-    `target`. Null texts and texts without words have 0 words and null losses.
-    Repeated rows are counted and scored as often as they occur. If `target` is
-    empty, its model knows nothing and all words are equal to it.
+    over all of `docs`. A word's probability is the mean of its share after the
+    word before it and its add-one smoothed share of all words. Losses are means
+    per word in nats. The difference is target minus background loss: the lower,
+    the more a text is like those of `target`. Null texts and texts without
+    words have 0 words and null losses. Repeated rows are counted and scored as
+    often as they occur. If `target` is empty, its model knows nothing and all
+    words are equal to it. `within` says that all rows of `target` are rows of
+    `docs` too, which saves measuring them first.
     """
-    texts = docs.select(F.col(id_col).alias("id"), words_text(F.col(text_col)).alias("words"))
-    background = BigramModel(count_events(texts.select("words")))
-    wanted = BigramModel(count_events(target.select(words_text(F.col(text_col)).alias("words"))))
-    models = docs.sparkSession.sparkContext.broadcast((wanted, background))
+    size = _bytes(docs, text_col)
+    ranges = (size + (size if within else _bytes(target, text_col))) // RANGE_BYTES + 1
+    part = F.pmod(F.xxhash64(id_col, text_col), F.lit(size // PART_BYTES + 1)).cast("int")
+    texts = docs.select(part.alias("part"), F.col(id_col).alias("id"), words_text(F.col(text_col)).alias("words"))
+
+    def ask_part(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_ask(_column(table, "words"), ranges, table.column("part")[0].as_py())])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "words"):
-                hashes, bounds = word_hashes(part.column("words"))
-                events, n = _events(hashes, bounds), np.diff(bounds)
-                text = np.repeat(np.arange(len(n)), n)
-                target, background = (np.bincount(text, m.loss(*events), len(n)) / np.maximum(n, 1) for m in models.value)
-                losses = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n), *losses], [id_col, "words", "target_loss", "background_loss", "difference"])
+            for some in slices(batch, "words", PART_BYTES):
+                yield _ask(some.column("words"), ranges, -1)
+
+    wanted = target.select(words_text(F.col(text_col)).alias("words")).mapInArrow(ask_target, ASKED)
+    asked = texts.groupBy("part").applyInArrow(ask_part, ASKED).union(wanted)
+    told = asked.groupBy("range").applyInArrow(_tell, TOLD)
+
+    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
+        hashes, bounds = word_hashes(_column(texts, "words"))
+        n, told = np.diff(bounds), told.sort_by("range")
+        keys, at = np.unique(np.concatenate(_events(hashes, bounds)), return_inverse=True)
+        word, pair = at[: len(hashes)], at[len(hashes) : 2 * len(hashes)]
+        before = np.roll(word, 1)
+        before[bounds[:-1][n > 0]] = np.searchsorted(keys, START)
+        text, vocabulary = np.repeat(np.arange(len(n)), n), sum(told.column("vocabulary").to_pylist())
+
+        def loss(corpus: str) -> np.ndarray:
+            count = np.concatenate([_unpack(x.as_py(), np.int64) for x in told.column(corpus)])
+            every = sum(told.column(f"{corpus}_words").to_pylist()) + vocabulary
+            chance = WEIGHT * count[pair] / np.maximum(count[before], 1) + (1 - WEIGHT) * (count[word] + 1.0) / max(every, 1)
+            return np.bincount(text, -np.log(chance), len(n)) / np.maximum(n, 1)
+
+        losses = [loss("target"), loss("background")]
+        columns = [pa.array(x, mask=n == 0) for x in (*losses, losses[0] - losses[1])]
+        return pa.table([texts.column("id"), pa.array(n), *columns], [id_col, "words", "target_loss", "background_loss", "difference"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInArrow(score, f"`{id_col}` {kind}, words long, target_loss double, background_loss double, difference double")
+    return texts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
+        score, f"`{id_col}` {kind}, words long, target_loss double, background_loss double, difference double"
+    )
 
 
 def document_quality_difference(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled as good than like the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    # Labels grow with the documents, so both sides are shuffled at every size; scoring itself needs no join.
-    return cross_entropy_difference(docs, docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi"))
+    # Labels grow with the documents, so both sides are shuffled at every size.
+    return cross_entropy_difference(docs, docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi"), within=True)
