@@ -34,14 +34,14 @@ GROUP_PIECES = 4096
 
 @lru_cache(maxsize=1)
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from the text of a `tokenizers` JSON file. Special tokens are ordinary text."""
+    """A byte-level BPE encoder from the text of a `tokenizers` JSON file. Added tokens in a text keep their ids."""
     model = json.loads(vocabulary)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def place(lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +75,8 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenise whole documents and pack them into sequences of at most `length` ids.
 
-    Each document's ids are closed by id 0. Returns one row per piece: `id_col`,
+    Each document's ids are closed by id 0. The vocabulary's added tokens, such
+    as <|endoftext|>, get their own id where a text holds them. Returns one row per piece: `id_col`,
     `piece` (from 0), `start` (the document's ids before it), `length`, `ids`
     (little-endian unsigned 32-bit values), `sequence_id` and `offset`. Offsets
     leave no gaps. Only a document's first piece can be shorter than a full
@@ -115,7 +116,7 @@ def pack_documents(
             kind = batch.schema.field("key").type
             for part in slices(batch, "text"):
                 for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END).astype("<u4")
+                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
                     starts = [0, *range(len(ids) % length or length, len(ids), length)]
                     for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                         waiting.append((key, i, a, ids[a:b].tobytes()))

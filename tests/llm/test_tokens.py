@@ -13,7 +13,7 @@ from factgrid.llm.pieces import default_model, encode_pieces
 
 PICK = random.Random(4)
 TEXTS = [
-    None, "", " ", "   \t  x   ", "a  b\t\nc ", "é𝔘Ω½ ﬁ", "<s>x</s> <|endoftext|>", "x" * 300, "ababab" * 50, "\x00a\x00",
+    None, "", " ", "   \t  x   ", "a  b\t\nc ", "é𝔘Ω½ ﬁ", "<s>x</s> <|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext", "x" * 300, "ababab" * 50, "\x00a\x00",
     "hello\n\n\nworld", "don't stop", "представление 中文 текст", " ".join(str(i) for i in range(5000)),
     *("".join(PICK.choices("abehilnorst ", k=80)) for _ in range(150)),
     *("".join(PICK.choices("aA .,é1\n中", k=40)) for _ in range(80)),
@@ -35,7 +35,6 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
 
 def test_packing_keeps_every_id_in_order(spark):
     library = tokenizers.Tokenizer.from_file(default_tokenizer())
-    library.encode_special_tokens = True
     rows = pack_documents(docs(spark), default_tokenizer(), length=64).collect()
     by_document, by_sequence = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
