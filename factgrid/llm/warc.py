@@ -26,7 +26,7 @@ FILE_BYTES = 256 << 20
 CHUNK = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
-RECORD = "path string, offset long, size long, record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
+RECORD = "path string, offset long, size long, record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary, checked boolean"
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -99,6 +99,42 @@ def write_archives(
     return stage_table(written, "archives")
 
 
+def _unchunked(body: bytes) -> bytes | None:
+    """A body without its chunked transfer encoding; None if it is not whole."""
+    parts, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at)
+        size = re.fullmatch(rb"\s*([0-9A-Fa-f]+)\s*(?:;.*)?", body[at : max(end, at)])
+        if not size:
+            return None
+        if not int(size[1], 16):
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + int(size[1], 16)])
+        at = end + 4 + int(size[1], 16)
+
+
+def _agrees(told: str, http: bytes, payload: bytes) -> bool | None:
+    """Whether a payload has the digest it names, in hex, base32 or base64; None if the algorithm is unknown.
+
+    Some writers take the digest before and some after removing the transfer encoding.
+    """
+    name, _, value = told.rpartition(":")
+    name = re.sub(r"^sha-(?=\d)", "sha", name.strip().lower()) or "sha1"
+    if name not in hashlib.algorithms_available or not hashlib.new(name).digest_size:
+        return None
+    bodies = [payload]
+    if re.search(rb"(?im)^transfer-encoding:.*\bchunked\b", http):
+        bodies.append(_unchunked(payload))
+    value = value.strip().rstrip("=")
+    for body in bodies:
+        if body is not None:
+            digest = hashlib.new(name, body).digest()
+            plain = [base64.b64encode(digest), base64.urlsafe_b64encode(digest)]
+            if value.lower() == digest.hex() or value.upper() == base64.b32encode(digest).decode().rstrip("=") or value in [x.decode().rstrip("=") for x in plain]:
+                return True
+    return False
+
+
 def _parse(data: bytes) -> dict | None:
     """The fields of one complete record, or None if a check fails."""
     head, split, rest = data.partition(b"\r\n\r\n")
@@ -110,18 +146,20 @@ def _parse(data: bytes) -> dict | None:
     if not length.isdigit() or len(rest) < int(length) or rest[int(length) :].strip(b"\r\n"):
         return None
     block, kind = rest[: int(length)], fields.get("warc-type")
-    payload, size = block, len(block)
+    http, payload, size = b"", block, len(block)
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
         told = re.search(rb"(?im)^content-length:\s*(\d+)", http)
         size = int(told[1]) if told and kind == "revisit" else len(payload)
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if digest and kind != "revisit" and digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
+    digest = fields.get("warc-payload-digest", "")
+    agrees = _agrees(digest, http, payload) if digest and kind != "revisit" else None
+    if agrees is False:
         return None
     bare = lambda name: re.sub(r"^<(?:urn:record:)?|>$", "", fields[name]) if name in fields else None
     return {
         "record_type": kind, "record_id": bare("warc-record-id"), "target_uri": fields.get("warc-target-uri"), "refers_to": bare("warc-refers-to"),
-        "payload_digest": digest or None, "payload_bytes": size, "payload": None if kind == "revisit" else payload,
+        "payload_digest": digest.removeprefix("sha1:") or None, "payload_bytes": size,
+        "payload": None if kind == "revisit" else payload, "checked": agrees is True,
     }
 
 
@@ -173,7 +211,7 @@ def salvage(file: pa.NativeFile, size: int) -> Iterator[dict]:
     """All valid records of an archive in order, and a `gap` for each run of bytes that belongs to none.
 
     A record is valid if its member unpacks, its length is right and its payload
-    has the digest it names. After a failed check, reading goes on at the next
+    has the digest it names, if the algorithm is known. After a failed check, reading goes on at the next
     member or version line that starts a valid record.
     """
     start, lost = 0, None
@@ -197,14 +235,15 @@ def read_archives(files: DataFrame, path_col: str = "path") -> DataFrame:
     """Read every archive named in `path_col`: one row per record or damaged gap.
 
     Columns are `path`, `offset` and `size` (place in the file), `record_type`,
-    `record_id`, `target_uri`, `refers_to`, `payload_digest`, `payload_bytes`
-    and `payload`. Rows of type `gap` log quarantined bytes and have no other
+    `record_id`, `target_uri`, `refers_to`, `payload_digest`, `payload_bytes`,
+    `payload` (as stored) and `checked`, which tells whether the payload was
+    compared with a digest. Rows of type `gap` log quarantined bytes and have no other
     fields. Records are streamed, so memory holds one at a time.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split(" ")[0] for part in RECORD.split(", ")]
-        kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary()]
+        kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 5, pa.int64(), pa.binary(), pa.bool_()]
         for batch in batches:
             for path in filter(None, batch.column(0).to_pylist()):
                 store, place = _store(path)

@@ -125,3 +125,18 @@ def test_plain_records_are_read_too():
     record = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     found = list(salvage(pa.PythonFile(io.BytesIO(record + b"bad" + record), "r"), 2 * len(record) + 3))
     assert [r["record_type"] for r in found] == ["warcinfo", "gap", "warcinfo"] and found[0]["payload"] == b"ok"
+
+
+@pytest.mark.parametrize("digest, checked", [
+    (f"sha256:{hashlib.sha256(b'page').hexdigest()}", True), (f"md5:{hashlib.md5(b'page').hexdigest().upper()}", True),
+    (f"sha1:{hashlib.sha1(b'page').hexdigest()}", True), (f"sha-256:{base64.b64encode(hashlib.sha256(b'page').digest()).decode()}", True),
+    ("whirl9:abc", False), (f"md5:{hashlib.md5(b'other').hexdigest()}", None),
+])
+@pytest.mark.parametrize("http, body", [("", b"page"), ("\r\nTransfer-Encoding: chunked", b"3;x=1\r\npag\r\n1\r\ne\r\n0\r\n\r\n")])
+def test_digests_of_other_writers(digest, checked, http, body):
+    """The records are made up; the last digest is wrong on purpose."""
+    block = f"HTTP/1.1 200 OK{http}\r\n\r\n".encode() + body
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: {digest}\r\nContent-Length: {len(block)}\r\n\r\n"
+    record = head.encode() + block + b"\r\n\r\n"
+    found = list(salvage(pa.PythonFile(io.BytesIO(record), "r"), len(record)))
+    assert [(r["record_type"], r.get("checked")) for r in found] == [("gap" if checked is None else "response", checked)]
