@@ -18,27 +18,39 @@ from factgrid.sinks.partitioned import stage_table
 from factgrid.sources.tables import read_table
 
 TOXIC = 0.3
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a written number per row: ids can be null or repeat. Later stages keep the number."""
+    return docs if ROW in docs.columns else stage_table(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected. The ids are written first, so Spark knows how few they are."""
-    return docs.join(stage_table(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    """Rows whose number is not rejected. The numbers are written first, so Spark knows how few they are."""
+    return docs.join(stage_table(rejected.select(ROW), "rejected"), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that score below the toxicity threshold."""
-    scored = score_toxicity(docs, read_table(spark, folder, "labels"))
+    docs = _numbered(docs)
+    scored = score_toxicity(docs, read_table(spark, folder, "labels"), key_col=ROW)
     return _without(docs, scored.where(F.col("score") >= TOXIC))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in which a language can be told; null texts and texts without letters go."""
-    return _without(docs, identify_languages(docs).where(F.col("lang_pred") == UNKNOWN))
+    docs = _numbered(docs)
+    return _without(docs, identify_languages(docs, key_col=ROW).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, jaccard_join(docs).where("doc_id <> class_id"))
+    """Keep one row of each group of near-duplicates: one with the smallest id. Null ids come last."""
+    docs = _numbered(docs)
+    classes = stage_table(jaccard_join(docs, ROW).select(ROW, "class_id").join(docs.select(ROW, "doc_id"), ROW), "classes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW))
+    kept = classes.groupBy("class_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return _without(docs, classes.join(kept, ROW, "left_anti"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -107,24 +107,27 @@ def fit(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sample: int)
 
 
 def identify_languages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_TEXTS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_TEXTS,
+    key_col: str | None = None,
 ) -> DataFrame:
     """Predict the language of every whole text: `id_col`, `lang_pred`, `score` (0 to 1, higher fits better).
 
     Languages are learned from texts with a non-null `lang_col` outside the
     held-out quarter. Null texts and texts without letters are `und` with score
     0, as is everything when nothing could be learned. Repeated rows stay.
+    With `key_col`, that column is returned in place of `id_col`.
     """
+    key = key_col or id_col
     profiles = docs.sparkSession.sparkContext.broadcast(fit(docs, id_col, text_col, lang_col, sample))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "letters", 1 << 20):
                 names, scores = profiles.value.identify(part.column("letters"))
-                yield pa.RecordBatch.from_arrays([part.column(id_col), pa.array(names, pa.string()), pa.array(scores)], [id_col, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([part.column(key), pa.array(names, pa.string()), pa.array(scores)], [key, "lang_pred", "score"])
 
-    source = docs.select(id_col, letters_text(F.col(text_col)).alias("letters"))
-    return source.mapInArrow(identify, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double")
+    source = docs.select(key, letters_text(F.col(text_col)).alias("letters"))
+    return source.mapInArrow(identify, f"`{key}` {docs.schema[key].dataType.simpleString()}, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

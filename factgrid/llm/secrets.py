@@ -147,20 +147,12 @@ def _bin(t: Column) -> Column:
     return F.least(F.floor(-4 * F.log10(F.greatest(t["p_text"], F.lit(1e-300)))), F.lit(60)).cast("int")
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_share: float = 0.01) -> DataFrame:
-    """Find secrets in every text: `id_col` and `spans`, an array of (start, end, kind) sorted by start.
-
-    Positions count code points, ends are exclusive, and kinds are positions in
-    `KINDS`. A string found by its randomness is reported as `random` unless a
-    pattern has already found part of it. At most about `false_share` of the
-    random strings reported for an encoding and length are ordinary text. Null
-    and empty texts have no spans. Each input row gives one output row, so
-    repeated ids stay repeated.
-    """
+def _scanned(docs: DataFrame, columns: list[str], text_col: str, false_share: float) -> DataFrame:
+    """Every row's `columns` as the struct `row`, with its `spans`."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     scanned = stage_table(
-        docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
-            "id",
+        docs.select(F.struct(*columns).alias("row"), text.alias("text")).select(
+            "row",
             F.concat(_spans(F.col("text"), ASSIGN, 0), _spans(F.col("text"), ACCESS, 1), _spans(F.col("text"), HEX, 2)).alias("known"),
             _candidates(F.col("text")).alias("candidates"),
         )
@@ -170,7 +162,20 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     fresh = lambda c: ~F.exists("known", lambda s: (s["start"] < c["span"]["end"]) & (c["span"]["start"] < s["end"]))
     passed = lambda c: c["test"]["random"] & (_bin(c["test"]) >= F.coalesce(F.try_element_at(cutoffs, _stratum(c["test"])), F.lit(999)))
     added = F.transform(F.filter("candidates", lambda c: fresh(c) & passed(c)), lambda c: c["span"])
-    return scanned.select(F.col("id").alias(id_col), F.array_sort(F.concat("known", added)).alias("spans"))
+    return scanned.select("row", F.array_sort(F.concat("known", added)).alias("spans"))
+
+
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_share: float = 0.01) -> DataFrame:
+    """Find secrets in every text: `id_col` and `spans`, an array of (start, end, kind) sorted by start.
+
+    Positions count code points, ends are exclusive, and kinds are positions in
+    `KINDS`. A string found by its randomness is reported as `random` unless a
+    pattern has already found part of it. At most about `false_share` of the
+    random strings reported for an encoding and length are ordinary text. Null
+    and empty texts have no spans. Each input row gives one output row, so
+    repeated ids stay repeated.
+    """
+    return _scanned(docs, [id_col], text_col, false_share).select(F.col("row")[id_col].alias(id_col), "spans")
 
 
 def _listed(spans: Column) -> Column:
@@ -180,27 +185,29 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]", false_share: float = 0.01) -> DataFrame:
     """Replace every secret by `mask`; overlapping spans become one mask. All columns and rows are kept.
 
-    Ids must not repeat. A null text stays null.
+    Each text is masked in its own row, so ids don't matter. A null text stays null.
     """
-    found = scan_secrets(docs, id_col, text_col).where(F.size("spans") > 0)
+    text = F.col("row")[text_col]
 
     def step(seen: Column, s: Column) -> Column:
         fresh = s["start"] >= seen["at"]
-        clean = F.substring(F.col(text_col), seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
+        clean = F.substring(text, seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
         return F.struct(
             F.greatest(seen["at"], s["end"]).alias("at"),
             F.when(fresh, F.concat(seen["out"], clean, F.lit(mask))).otherwise(seen["out"]).alias("out"),
         )
 
     masked = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-        lambda s: F.concat(s["out"], F.substring(F.col(text_col), s["at"] + 1, F.length(text_col))),
+        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
+    )
+    shown = F.when(F.size("spans") > 0, masked).otherwise(text)
+    return _scanned(docs, docs.columns, text_col, false_share).select(
+        *[(shown if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
     )
-    joined = docs.join(found.select(id_col, F.col("spans").alias("_spans")), id_col, "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(masked)).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

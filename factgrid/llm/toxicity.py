@@ -152,14 +152,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE_TEXTS
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE_TEXTS,
+    key_col: str | None = None,
 ) -> DataFrame:
     """Score every whole text: `id_col` and `score`, the chance (0 to 1) that its label would be 1.
 
     Labels are read only for fitting, and never from the held-out quarter. Null
     texts and texts without words get the score of a text that tells nothing.
     Without usable labels every text gets the same low score. Repeated rows stay.
+    With `key_col`, that column is returned in place of `id_col`.
     """
+    key = key_col or id_col
     lexicon, slope, offset = fit(docs, labels, id_col, text_col, label_col, sample)
     kept = docs.sparkSession.sparkContext.broadcast(lexicon)
 
@@ -167,10 +170,10 @@ def score_toxicity(
         for batch in batches:
             for part in slices(batch, "words"):
                 told = kept.value.measure(*word_hashes(part.column("words")))
-                yield pa.RecordBatch.from_arrays([part.column(id_col), pa.array(1 / (1 + np.exp(-np.clip(slope * told + offset, -30, 30))))], [id_col, "score"])
+                yield pa.RecordBatch.from_arrays([part.column(key), pa.array(1 / (1 + np.exp(-np.clip(slope * told + offset, -30, 30))))], [key, "score"])
 
-    source = docs.select(id_col, words_text(F.col(text_col)).alias("words"))
-    return source.mapInArrow(score, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double")
+    source = docs.select(key, words_text(F.col(text_col)).alias("words"))
+    return source.mapInArrow(score, f"`{key}` {docs.schema[key].dataType.simpleString()}, score double")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
