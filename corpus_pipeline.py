@@ -39,9 +39,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in which a language can be told; null texts and texts without letters go."""
+    """Keep documents in which a language can be told; null texts, texts without letters and unknown scripts go."""
     docs = _numbered(docs)
-    return _without(docs, identify_languages(docs, key_col=ROW).where(F.col("lang_pred") == UNKNOWN))
+    return _without(docs, identify_languages(docs, key_col=ROW).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") == 0)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

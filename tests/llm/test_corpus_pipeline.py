@@ -14,3 +14,9 @@ def test_stages_decide_by_row(spark):
     assert told.count() == len(rows) - 1 and told.where("text = '123'").count() == 0
     left = pipeline.drop_near_duplicates(spark, told, "")
     assert sorted((r.doc_id or 0, r.text) for r in left.collect() if (r.doc_id or 0) < 100) == [(0, rows[7][1]), (5, secret), (7, other)]
+
+
+def test_texts_in_an_unknown_script_go(spark):
+    rows = [(i, f"plain words number {'abcdefghijklmnopqrst'[i] * 5}", "aa") for i in range(20)] + [(50, "ⴰⵣⵓⵍ ⴰⵎⴰⴹⴰⵍ", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in pipeline.drop_unknown_language(spark, docs, "").collect()) == list(range(20))
