@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,21 +28,34 @@ from factgrid.sources.tables import read_table
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's engine fails on far longer runs of blanks, so they are found first and encoded whole.
+WHOLE, LONG_BLANK = r"[\s\S]+", re.compile(r"[^\S\x1c-\x1f]{10000,}")
 LENGTH = 2048
 END = 0
 GROUP_PIECES = 4096
 
 
-@lru_cache(maxsize=1)
-def load_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from the text of a `tokenizers` JSON file. Added tokens in a text keep their ids."""
+@lru_cache(maxsize=2)
+def load_encoding(vocabulary: str, split: str = SPLIT) -> tiktoken.Encoding:
+    """A byte-level BPE encoder from the text of a `tokenizers` JSON file."""
     model = json.loads(vocabulary)
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte-level", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(vocabulary: str, text: str, added: bool = True) -> np.ndarray:
+    """Ids of a text by the vocabulary of `load_encoding`. With `added`, its added tokens in the text get their own ids."""
+    encode = lambda part: load_encoding(vocabulary).encode_to_numpy(part, allowed_special="all" if added else set(), disallowed_special=())
+    ids, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last blank belongs to the next word
+        ids += [encode(text[at : run.start()]), load_encoding(vocabulary, WHOLE).encode_to_numpy(text[run.start() : end])]
+        at = end
+    return np.concatenate([*ids, encode(text[at:])]) if ids else encode(text)
 
 
 def place(lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +109,6 @@ def pack_documents(
     key_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary.value)
         names = [id_col, "piece", "start", "length", "ids", "sequence_id", "offset"]
         task, used, waiting, kind = TaskContext.get().partitionId() << 40, 0, [], None
 
@@ -116,7 +129,7 @@ def pack_documents(
             kind = batch.schema.field("key").type
             for part in slices(batch, "text"):
                 for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
+                    ids = np.append(token_ids(vocabulary.value, text or ""), END).astype("<u4")
                     starts = [0, *range(len(ids) % length or length, len(ids), length)]
                     for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                         waiting.append((key, i, a, ids[a:b].tobytes()))

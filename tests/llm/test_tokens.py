@@ -8,7 +8,7 @@ import numpy as np
 import sentencepiece
 import tokenizers
 
-from factgrid.llm.packing import default_tokenizer, pack_documents, place
+from factgrid.llm.packing import default_tokenizer, pack_documents, place, token_ids
 from factgrid.llm.pieces import default_model, encode_pieces
 
 PICK = random.Random(4)
@@ -63,6 +63,14 @@ def test_empty_tables(spark):
     assert pack_documents(docs(spark, []), default_tokenizer()).collect() == []
 
 
+def test_long_runs_of_blanks_get_the_same_ids():
+    library = tokenizers.Tokenizer.from_file(default_tokenizer())
+    vocabulary = open(default_tokenizer(), encoding="utf-8").read()
+    for text in ("a" + " " * 20_000 + "b", "a." + " \n\t" * 7_000 + "b", "\n" * 12_000, " " * 15_000 + "\x1c" + "\u3000" * 11_000 + "1<|endoftext|>"):
+        assert token_ids(vocabulary, text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(token_ids(vocabulary, "x" + " " * 1_500_000 + "y")) > 2
+
+
 def test_checksum_of_ids_is_the_usual_one(spark):
     from pyspark.sql import functions as F
 
