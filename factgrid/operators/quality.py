@@ -129,10 +129,8 @@ def observed_metrics(rules: Sequence[str]) -> list[Column]:
     unknown = set(rules) - set(OBSERVABLE_RULES)
     if unknown:
         raise ValueError(f"rules that cannot be observed: {sorted(unknown)}")
-    return [
-        F.count_if(null_keys()).alias("null_keys"),
-        F.count_if(negative_metrics()).alias("negative_metrics"),
-        F.count_if(revenue_mismatch()).alias("revenue_mismatch"),
+    by_row = {"null_keys": null_keys, "negative_metrics": negative_metrics, "revenue_mismatch": revenue_mismatch}
+    return [F.count_if(failed()).alias(rule) for rule, failed in by_row.items() if rule in rules] + [
         # Distinct days present; bounded by the number of calendar days in the fact.
         F.collect_set("date_id").alias("_days"),
         F.count_if(F.col("date_id").isNull()).alias("_null_day"),

@@ -63,19 +63,41 @@ def validity_ranges(
     )
 
 
+def with_previous(df: DataFrame, key: str, start: str, value_cols: Sequence[str], name: str = "previous") -> DataFrame:
+    """Add the values of the key's row before each row as a struct, NULL for the first row.
+
+    `df` must hold one row per (key, start). Like the ends of `validity_ranges`, the
+    row before is found within the UTC day first, so a key with very many rows
+    is spread over its days.
+    """
+    values = F.struct(*value_cols)
+    bucketed = df.withColumn("_day", utc_day(start))
+    within = Window.partitionBy(key, "_day").orderBy(start)
+    local = bucketed.withColumn("_near", F.lag(values).over(within))
+    lasts = bucketed.groupBy(key, "_day").agg(F.max_by(values, start).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_day")
+    earlier = lasts.select(key, "_day", F.lag("_last").over(across).alias("_far"))
+    return local.join(earlier, [key, "_day"]).select(*df.columns, F.coalesce("_near", "_far").alias(name))
+
+
+def version_starts(df: DataFrame, key: str, start: str, value_cols: Sequence[str]) -> DataFrame:
+    """The rows whose values differ from the key's row before; NULL equals NULL, and a key's first row always counts."""
+    previous = with_previous(df, key, start, value_cols, "_previous")
+    return previous.where(~F.struct(*value_cols).eqNullSafe(F.col("_previous"))).drop("_previous")
+
+
+def kept_price_events(events: DataFrame) -> DataFrame:
+    """One price per (sku_id, valid_from): of the event recorded last, ties to the larger event_id."""
+    return latest_per_key(events, ["sku_id", "valid_from"], ["insert_timestamp_utc", "event_id"], ["price"])
+
+
 def price_ranges(events: DataFrame) -> DataFrame:
     """Price events as validity ranges (sku_id, price, valid_from, valid_to).
 
     Per (sku_id, valid_from) the event recorded last wins (ties: larger
     event_id), so re-sent copies collapse and corrections override.
     """
-    kept = latest_per_key(
-        events,
-        ["sku_id", "valid_from"],
-        ["insert_timestamp_utc", "event_id"],
-        ["price"],
-    )
-    return validity_ranges(kept, "sku_id", "valid_from", ["price"])
+    return validity_ranges(kept_price_events(events), "sku_id", "valid_from", ["price"])
 
 
 def load_history(products: DataFrame) -> DataFrame:

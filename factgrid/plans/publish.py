@@ -10,6 +10,8 @@ collected to the driver are day lists and rule reports.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +47,22 @@ from factgrid.sources.schemas import FACT_SCHEMA
 from factgrid.sources.tables import read_table
 
 
+@contextmanager
+def gated_copy(
+    fact: DataFrame, days: DayWindow | DaySet, rules: Sequence[str], partition_by: Sequence[str] = ("date_id",)
+) -> Iterator[DataFrame]:
+    """A staged copy of a fact that has passed the rules, for use within a `with` block.
+
+    The rule metrics are observed while the copy is written, so the gate costs no
+    extra pass over the data. Rows are grouped by partition first, which also serves
+    the final write. A failed rule raises before the block starts.
+    """
+    obs = Observation("quality_gate")
+    with staged_table(group_rows(fact, partition_by).observe(obs, *observed_metrics(rules))) as staged:
+        raise_on_failures(evaluate_observed(obs.get, days, rules))
+        yield staged
+
+
 def publish(
     fact: DataFrame,
     target: str,
@@ -54,9 +72,7 @@ def publish(
 ) -> DataFrame:
     """Stage, gate and write a fact for `days`; returns the table's rows of these days.
 
-    The rule metrics are observed while the fact is staged, so the gate costs
-    no extra pass over the data. Rows are grouped by day before staging, which
-    also serves the final write; the staged copy is removed in any case. Keys are unique by construction (products are
+    The gate is `gated_copy`; the staged copy is removed in any case. Keys are unique by construction (products are
     grouped by SKU before the days are generated), so uniqueness is not
     re-checked here; `fact_report` checks it for facts of other origins.
     Creates the table if absent. Rows outside `days` are never written. With
@@ -71,9 +87,7 @@ def publish(
     log = lambda status, ended=None: record and record_runs(spark, run_log_path(target), days, status, started, ended)
     log("running")
     try:
-        obs = Observation("quality_gate")
-        with staged_table(group_rows(fact, ("date_id",)).observe(obs, *observed_metrics(rules))) as staged:
-            raise_on_failures(evaluate_observed(obs.get, days, rules))
+        with gated_copy(fact, days, rules) as staged:
             write_window(staged, target, days, grouped=True)
     except Exception:
         log("failed", now())
@@ -200,12 +214,16 @@ def restate_late_days(
     end: str = "2025-04-30",
     target: str | None = None,
 ) -> DataFrame:
-    """Rebuild published days that received sales after their last successful run."""
+    """Rebuild published days that received sales after their last successful run.
+
+    The late rows of each day are counted in one scan of the sales and kept, so
+    reading the result doesn't count them again.
+    """
     path = _target(spark, target, "fact")
     window = DayWindow(start, end)
     published = published_days(read_table(spark, folder, "load_runs")).where(window.contains(F.col("date_id")))
     late = late_rows(read_table(spark, folder, "sales_bv"), published)
-    counts = late.groupBy("date_id").agg(F.count(F.lit(1)).alias("late_rows"))
+    counts = stage_table(late.groupBy("date_id").agg(F.count(F.lit(1)).alias("late_rows")), "late_days")
     days = _days_in(counts)
     if not days.n_days:
         return spark.createDataFrame([], "date_id date, late_rows bigint, units bigint")

@@ -147,14 +147,21 @@ def write_window(df: DataFrame, path: str, days: DayWindow | DaySet, day: str =
 
 
 def create_catalog_table(
-    spark: SparkSession, name: str, location: str, schema: StructType = FACT_SCHEMA, partition: str = "date_id"
+    spark: SparkSession,
+    name: str,
+    location: str | None = None,
+    schema: StructType = FACT_SCHEMA,
+    partition: str = "date_id",
+    provider: str = "parquet",
 ) -> None:
-    """CREATE TABLE IF NOT EXISTS for a day-partitioned Parquet table in the catalog."""
+    """Create a partitioned table under a catalog name if it is absent.
+
+    Without a `location` the catalog chooses where it lies. `provider` is any format that
+    the catalog's tables can have.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-        f"PARTITIONED BY ({partition}) LOCATION '{location}'"
-    )
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {provider} PARTITIONED BY ({partition}){where}")
 
 
 def replace_catalog_partitions(df: DataFrame, name: str) -> None:

@@ -9,6 +9,9 @@ MODULES = (
     "factgrid.plans.quality",
     "factgrid.plans.landing",
     "factgrid.plans.publish",
+    "factgrid.plans.named_tables",
+    "factgrid.plans.dimension",
+    "factgrid.plans.prices",
     "factgrid.plans.estimates",
     "factgrid.streaming",
 )
