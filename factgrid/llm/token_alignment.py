@@ -64,30 +64,31 @@ def shared_ends(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray)
     Each range is searched from its middle outwards, twice as far at every step.
     The end found is a cut, and the ranges on both sides of it are searched next.
     """
+    def shared(places: np.ndarray) -> np.ndarray:
+        return b[np.minimum(np.searchsorted(b, a[places]), len(b) - 1)] == a[places]
+
     cuts = []
-    while len(low):
-        middle, found = (low + high) // 2, np.full(len(low), -1)
-        live, near, far = np.flatnonzero(low < high), 0, 1
+    while (some := low < high).any():
+        low, high = low[some], high[some]
+        middle = (low + high) // 2
+        found = np.where(shared(middle), middle, -1)
+        live, near = np.flatnonzero(found < 0), 1
         while len(live):
-            # The places whose distance from the middle is at least `near` and less than `far`.
-            left = np.maximum(low[live], middle[live] - far + 1)
-            right = np.minimum(high[live], middle[live] + far)
+            # The places less than twice as far from the middle as those already searched.
+            left, right = np.maximum(low[live], middle[live] - 2 * near + 1), np.minimum(high[live], middle[live] + 2 * near)
             sizes = right - left
             begins = np.cumsum(sizes) - sizes
             place = np.arange(sizes.sum()) + np.repeat(left - begins, sizes)
-            distance = np.abs(place - np.repeat(middle[live], sizes))
-            at = np.searchsorted(b, a[place])
-            missing = (b[np.minimum(at, len(b) - 1)] != a[place]) | (distance < near)
-            best = np.minimum.reduceat(np.where(missing, len(a), distance) * 2 + (place > np.repeat(middle[live], sizes)), begins)
+            side = place - np.repeat(middle[live], sizes)
+            distance = np.where(shared(place), 2 * np.abs(side) + (side > 0), 2 * len(a))
+            best = np.minimum.reduceat(distance, begins)
             hit = best < 2 * len(a)
             found[live[hit]] = middle[live[hit]] + np.where(best[hit] & 1, best[hit] >> 1, -(best[hit] >> 1))
-            whole = (left == low[live]) & (right == high[live])
-            live, near, far = live[~hit & ~whole], far, far * 2
+            live, near = live[~hit & ((left > low[live]) | (right < high[live]))], 2 * near
         cut = found >= 0
         cuts.append(found[cut])
-        low, high = np.concatenate([low[cut], found[cut] + 1]), np.concatenate([found[cut], high[cut]])
-        open_ranges = low < high
-        low, high = low[open_ranges], high[open_ranges]
+        # Both halves of each range follow each other, which keeps the ranges in text order.
+        low, high = np.column_stack([low[cut], found[cut] + 1]).ravel(), np.column_stack([found[cut], high[cut]]).ravel()
     return np.sort(np.concatenate(cuts)) if cuts else np.zeros(0, np.int64)
 
 
