@@ -21,8 +21,8 @@ from factgrid.sinks.partitioned import stage_table
 from factgrid.sources.tables import read_table
 
 BLANK = b" \t\n\v\f\r"
-SHARD_LINES = 2_000_000
-SLOTS = 1 << 25
+SHARD_LINES = 250_000
+SLOTS = 1 << 22
 PROBES = 3
 
 

@@ -40,7 +40,7 @@ def cases():
     return rows + [(2**62 + 1, SHARED[0]), (-5, SHARED[1]), (20, SHARED[0]), (20, SHARED[0]), (None, SHARED[0] + "\nkept"), (None, "a")]
 
 
-@pytest.mark.parametrize("shard_lines", [2_000_000, 100])
+@pytest.mark.parametrize("shard_lines", [250_000, 100])
 def test_equals_plain_version(spark, monkeypatch, shard_lines):
     monkeypatch.setattr(line_dedup, "SHARD_LINES", shard_lines)
     rows = cases()
@@ -62,7 +62,7 @@ def test_empty_table(spark):
 
 
 def test_filter_forgets_nothing_and_claims_little_else():
-    hashes = np.random.default_rng(1).integers(0, 2**63, 400_000, dtype=np.uint64)
+    hashes = np.random.default_rng(1).integers(0, 2**63, 500_000, dtype=np.uint64)
     bloom = line_dedup.BloomFilter()
-    bloom.add(hashes[:200_000])
-    assert bloom.holds(hashes[:200_000]).all() and bloom.holds(hashes[200_000:]).mean() < 0.001
+    bloom.add(hashes[:250_000])
+    assert bloom.holds(hashes[:250_000]).all() and bloom.holds(hashes[250_000:]).mean() < 0.01
