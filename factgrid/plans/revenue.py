@@ -20,8 +20,8 @@ from factgrid.plans.common import (
     sales_of,
     sold_days,
 )
-from factgrid.sources.schemas import PRODUCT_SCHEMA
-from factgrid.sources.tables import read_table
+from factgrid.sources.schemas import PRODUCT_LOADS_SCHEMA, PRODUCT_SCHEMA, SALES_SCHEMA
+from factgrid.sources.tables import read_csv, read_table
 
 
 def conform_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +89,18 @@ def daily_revenue(
     return daily_fact(spark, folder, DayWindow(start, end))
 
 
+def daily_revenue_of_files(
+    spark: SparkSession, products: str, sales: str, start: str = "2025-01-01", end: str = "2025-01-31"
+) -> DataFrame:
+    """The dense fact from CSV files with a header: product loads and sales, each a file or a folder of files.
+
+    Columns are found by name and cast to their declared types; a malformed value fails the job.
+    """
+    loads = conform_ops.conform(read_csv(spark, products), PRODUCT_LOADS_SCHEMA)
+    lines = conform_ops.conform(read_csv(spark, sales), SALES_SCHEMA)
+    return build_daily_revenue(conform_ops.conform_products(loads), lines, DayWindow(start, end))
+
+
 def daily_revenue_latest_versions(
     spark: SparkSession, folder: str, start: str = "2025-03-01", end: str = "2025-03-31"
 ) -> DataFrame:

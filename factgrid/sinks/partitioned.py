@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from factgrid.functions.time import DaySet, DayWindow
 from factgrid.sources.schemas import FACT_SCHEMA
+from factgrid.sources.tables import CSV_FORMAT
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -88,8 +89,13 @@ def staged_table(df: DataFrame, name: str = "stage", keep_failed: bool = False)
         done = True
     finally:
         if done or not keep_failed:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any file system that Spark reaches. Only for folders that the same run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def group_rows(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -146,6 +152,12 @@ def write_window(df: DataFrame, path: str, days: DayWindow | DaySet, day: str =
     replace_partitions(df.where(days.contains(F.col(day))), path, (day,), grouped=grouped)
 
 
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write CSV files that `read_csv` reads back unchanged; files stay small enough for one task each."""
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    df.write.options(**CSV_FORMAT, nullValue="", emptyValue='""', timestampFormat=micros, maxRecordsPerFile=rows_per_file).csv(path)
+
+
 def create_catalog_table(
     spark: SparkSession,
     name: str,

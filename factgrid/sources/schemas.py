@@ -14,6 +14,8 @@ PRODUCT_SCHEMA = StructType(
     [StructField("sku_id", StringType()), StructField("price", DoubleType())]
 )
 
+PRODUCT_LOADS_SCHEMA = StructType(PRODUCT_SCHEMA.fields + [StructField("insert_timestamp_utc", TimestampType())])
+
 SALES_SCHEMA = StructType(
     [
         StructField("sku_id", StringType()),

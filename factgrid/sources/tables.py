@@ -7,6 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# How CSV files are written and read, so that values come back as they were.
+CSV_FORMAT = {
+    "header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timeZone": "UTC",
+}
+# Readers compare texts with the sign for NULL, also quoted ones, so it is a code point that Unicode keeps out of texts.
+NEVER_WRITTEN = "\uffff"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`. Column pruning and filters reach the scan."""
@@ -26,8 +33,12 @@ def register_view(df: DataFrame, name: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False
 ) -> DataFrame:
-    """Read a CSV file with a header, with an explicit schema unless `infer` is set."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    """Read CSV files with a header, as text unless a schema is given or `infer` is set.
+
+    Quoted text keeps its blanks, quotes and line breaks. An empty field is NULL, a
+    quoted empty one is the empty text. Times without a zone are UTC. A file is read by one task, since its texts can hold line breaks.
+    """
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=NEVER_WRITTEN, emptyValue="")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)

@@ -2,8 +2,8 @@
 
 Each job runs a Structured Streaming query with `availableNow`, so it
 processes everything present and stops; run again later it resumes from its
-checkpoint. Results go to partitioned Parquet tables by idempotent
-per-batch merges (see `factgrid.streaming.merge`).
+checkpoint. Results are appended batch by batch (see `factgrid.streaming.batch_log`)
+or merged into partitioned Parquet tables (see `factgrid.streaming.merge`).
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from pyspark.sql.types import (
 
 from factgrid.functions.time import DaySet, DayWindow, utc_day
 from factgrid.operators import landing as landing_ops
-from factgrid.operators.changes import snapshot_lines
-from factgrid.plans.common import build_daily_revenue, products_of
+from factgrid.operators.changes import KEYS, snapshot_lines
+from factgrid.operators.timegrid import densify
+from factgrid.operators.versions import latest_per_key
+from factgrid.plans.common import fact_columns, products_of
 from factgrid.plans.publish import publish
-from factgrid.sinks.partitioned import create_table, new_table_path, read_partitioned, replace_partitions
+from factgrid.sinks.partitioned import create_table, new_table_path, read_partitioned
 from factgrid.sources.schemas import TYPED_LANDING_SCHEMA
 from factgrid.sources.tables import read_table
+from factgrid.streaming.batch_log import BatchLog
 from factgrid.streaming.merge import merge_partitions, source_stream
 
 UNITS_SCHEMA = StructType(
@@ -30,23 +33,14 @@ UNITS_SCHEMA = StructType(
 ARRIVAL_SCHEMA = StructType(
     [StructField("date_id", DateType()), StructField("rows", LongType()), StructField("late_rows", LongType())]
 )
-LINES_SCHEMA = StructType(
+CHANGED_SCHEMA = StructType(
     [
         StructField("order_id", StringType()),
         StructField("sku_id", StringType()),
         StructField("order_ts", TimestampType()),
         StructField("sales", LongType()),
         StructField("deleted", BooleanType()),
-        StructField("bucket", LongType()),
-    ]
-)
-RECEIVED_SCHEMA = StructType(
-    [
-        StructField("sku_id", StringType()),
-        StructField("order_ts", TimestampType()),
-        StructField("sales", LongType()),
-        StructField("date_id", DateType()),
-        StructField("batch_id", LongType()),
+        StructField("change_seq", LongType()),
     ]
 )
 QUARANTINE_SCHEMA = StructType(
@@ -72,24 +66,30 @@ def _run(query_writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def _sum_units(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sku_id", "date_id").agg(F.sum("sales").alias("sales"))
+
+
+def _units(sales: DataFrame) -> DataFrame:
+    """Units per SKU and UTC day of the valid rows of one micro-batch."""
+    valid = sales.where(F.col("sku_id").isNotNull() & F.col("order_ts").isNotNull() & (F.col("sales") > 0))
+    return _sum_units(valid.select("sku_id", utc_day("order_ts").alias("date_id"), "sales"))
+
+
 def stream_daily_units(
-    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None, fold_every: int = 50
 ) -> DataFrame:
     """Units per SKU and UTC day, kept current as sales loads stream in.
 
-    A stateful aggregation holds the running sums; each batch's updated
-    (sku_id, day) rows are merged into day partitions of the output table.
+    Each micro-batch appends its own sums, which are added up when the table is
+    read. So the stream holds no state, a late row costs no more than any other,
+    and no stored day is rewritten.
     """
     base = base or new_table_path(spark, "stream_daily_units")
-    out = f"{base}/table"
+    log = BatchLog(spark, f"{base}/units", UNITS_SCHEMA, _sum_units, fold_every)
     sales = source_stream(spark, folder, "sales_bv", files_per_trigger)
-    valid = sales.where(F.col("sku_id").isNotNull() & F.col("order_ts").isNotNull() & (F.col("sales") > 0))
-    agg = valid.groupBy("sku_id", utc_day("order_ts").alias("date_id")).agg(F.sum("sales").alias("sales"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: merge_partitions(batch, out, UNITS_SCHEMA, ["sku_id", "date_id"], "date_id")
-    )
-    _run(writer, f"{base}/_checkpoint")
-    return read_partitioned(spark, out, UNITS_SCHEMA)
+    _run(sales.writeStream.foreachBatch(lambda batch, number: log.append(_units(batch), number)), f"{base}/_checkpoint")
+    return log.read(spark)
 
 
 def stream_late_arrival_counts(
@@ -97,74 +97,43 @@ def stream_late_arrival_counts(
 ) -> DataFrame:
     """Per order day, all rows and rows that arrived a day or more after the order."""
     base = base or new_table_path(spark, "stream_late_arrivals")
-    out = f"{base}/table"
+    add = lambda parts: parts.groupBy("date_id").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+    log = BatchLog(spark, f"{base}/arrivals", ARRIVAL_SCHEMA, add)
     sales = source_stream(spark, folder, "sales_bv", files_per_trigger).where(F.col("order_ts").isNotNull())
     lag = F.unix_micros("insert_timestamp_utc") - F.unix_micros("order_ts")
-    agg = sales.groupBy(utc_day("order_ts").alias("date_id")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(lag >= DAY_HOUR_LATE).alias("late_rows")
+    rows = sales.select(
+        utc_day("order_ts").alias("date_id"), F.lit(1).cast("long").alias("rows"), (lag >= DAY_HOUR_LATE).cast("long").alias("late_rows")
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: merge_partitions(batch, out, ARRIVAL_SCHEMA, ["date_id"], "date_id")
-    )
-    _run(writer, f"{base}/_checkpoint")
-    return read_partitioned(spark, out, ARRIVAL_SCHEMA)
+    _run(rows.writeStream.foreachBatch(lambda batch, number: log.append(add(batch), number)), f"{base}/_checkpoint")
+    return log.read(spark)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_id", "sku_id"), F.lit(buckets))
+def _newest_changes(parts: DataFrame) -> DataFrame:
+    """Per order line the row with the largest change_seq; starting lines have none and give way to any change."""
+    return latest_per_key(parts, KEYS, ["change_seq"], ["order_ts", "sales", "deleted", "change_seq"])
 
 
 def stream_apply_changes(
-    spark: SparkSession,
-    folder: str,
-    base: str | None = None,
-    files_per_trigger: int | None = None,
-    buckets: int = 64,
+    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None, fold_every: int = 50
 ) -> DataFrame:
-    """Upsert the streamed change feed into the order-line table.
-
-    The order lines start as the latest load of each sales line, stored in
-    hash buckets of the key. The stream keeps, per key, the change with the
-    largest change_seq, so an older change arriving late or a redelivered
-    change never overrides a newer one; each batch rewrites only the buckets
-    of the keys it decided. The starting lines are written by micro-batch 0
-    together with its changes, so a restart, which resumes at a later batch,
-    never resets the table, and a replayed batch 0 writes the same result.
-    `buckets` fixes the table layout and must stay the same for a table's life.
-    Deleted lines stay in the table as marked rows, so a late older change can't
-    bring them back; the returned frame leaves them out. Without any change the
-    table holds the starting lines.
+    """Upsert the streamed change feed into the order lines.
+
+    The order lines start as the latest load of each sales line, written once.
+    Each micro-batch appends its deciding change per key, and reading the table
+    resolves them by change_seq. So an older change that arrives late or again never
+    overrides a newer one, and a batch costs as much as it holds, however its
+    keys are spread. Deletes are rows too, which the returned frame leaves out.
     """
     base = base or new_table_path(spark, "stream_order_lines")
-    out = f"{base}/table"
-    create_table(spark, out, LINES_SCHEMA, ("bucket",))
-    changes = source_stream(spark, folder, "sales_changes", files_per_trigger)
-    best = changes.groupBy("order_id", "sku_id").agg(
-        F.max(F.struct("change_seq", "op", "order_ts", "sales")).alias("c")
+    log = BatchLog(spark, f"{base}/lines", CHANGED_SCHEMA, _newest_changes, fold_every)
+    start = lambda: snapshot_lines(read_table(spark, folder, "sales_bv")).withColumns(
+        {"deleted": F.lit(False), "change_seq": F.lit(None).cast("long")}
     )
-
-    def write_start(session: SparkSession) -> None:
-        start = snapshot_lines(read_table(session, folder, "sales_bv"))
-        start = start.withColumns({"deleted": F.lit(False), "bucket": _bucket(buckets)})
-        replace_partitions(start.select(*LINES_SCHEMA.names), out, ("bucket",))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            write_start(batch.sparkSession)
-        rows = batch.select(
-            "order_id",
-            "sku_id",
-            F.col("c.order_ts").alias("order_ts"),
-            F.col("c.sales").alias("sales"),
-            _bucket(buckets).alias("bucket"),
-            (F.col("c.op") == "D").alias("deleted"),
-        )
-        merge_partitions(rows, out, LINES_SCHEMA, ["order_id", "sku_id"], "bucket")
-
-    _run(best.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/_checkpoint")
-    if read_partitioned(spark, out, LINES_SCHEMA).isEmpty():
-        write_start(spark)
-    return read_partitioned(spark, out, LINES_SCHEMA).where(~F.col("deleted")).drop("deleted", "bucket")
+    log.start(start, spark)
+    changes = source_stream(spark, folder, "sales_changes", files_per_trigger)
+    rows = changes.select(*KEYS, "order_ts", "sales", (F.col("op") == "D").alias("deleted"), "change_seq")
+    _run(rows.writeStream.foreachBatch(lambda batch, number: log.append(_newest_changes(batch), number)), f"{base}/_checkpoint")
+    return log.read(spark).where(~F.col("deleted")).drop("deleted", "change_seq")
 
 
 def stream_restate_days(
@@ -177,29 +146,24 @@ def stream_restate_days(
 ) -> DataFrame:
     """Keep the revenue fact current while sales arrive.
 
-    Each batch stores its rows by order day and batch id (a replayed batch
-    overwrites its own rows), then rebuilds every day it touched from all rows
-    received so far and replaces those day partitions after the quality gate.
+    Each batch appends its units per product and day, then rebuilds the days that
+    its rows fall on from the sums of all batches and replaces them after the quality gate.
     """
     base = base or new_table_path(spark, "stream_fact")
-    received, fact_path = f"{base}/received", f"{base}/fact"
-    window = DayWindow(start, end)
+    fact_path, window = f"{base}/fact", DayWindow(start, end)
+    log = BatchLog(spark, f"{base}/units", UNITS_SCHEMA, _sum_units)
     sales = source_stream(spark, folder, "sales_bv", files_per_trigger)
-    rows = sales.where(F.col("order_ts").isNotNull() & window.ts_filter("order_ts")).select(
-        "sku_id", "order_ts", "sales", utc_day("order_ts").alias("date_id")
-    )
 
-    def rebuild(batch: DataFrame, batch_id: int) -> None:
-        bspark = batch.sparkSession
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), received, ("date_id", "batch_id"))
-        days = DaySet(r[0] for r in batch.select("date_id").distinct().collect())
-        if not days.n_days:
-            return
-        seen = bspark.read.schema(RECEIVED_SCHEMA).parquet(received).where(days.contains(F.col("date_id")))
-        fact = build_daily_revenue(products_of(bspark, folder), seen, days)
-        publish(fact, fact_path, days)
-
-    _run(rows.writeStream.foreachBatch(rebuild), f"{base}/_checkpoint")
+    def rebuild(batch: DataFrame, number: int) -> None:
+        log.append(_units(batch), number)
+        days = DaySet(r[0] for r in batch.select(utc_day("order_ts")).distinct().collect())
+        if days.n_days:
+            session = batch.sparkSession
+            units = log.read(session).where(days.contains("date_id"))
+            publish(fact_columns(densify(products_of(session, folder), days, units=units)), fact_path, days)
+
+    create_table(spark, fact_path)
+    _run(sales.where(window.ts_filter("order_ts")).writeStream.foreachBatch(rebuild), f"{base}/_checkpoint")
     return read_partitioned(spark, fact_path)
 
 

@@ -1,13 +1,18 @@
 """Scans by view name and CSV, and strict versus lenient conforming casts."""
 
 import os
+import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from factgrid.operators.conform import conform, conform_products, conform_sales
+from factgrid.plans.revenue import daily_revenue, daily_revenue_of_files
+from factgrid.sinks.partitioned import write_csv
 from factgrid.sources import PRODUCT_SCHEMA, SALES_SCHEMA, read_csv, read_table, read_view, register_view
+from tests.frames import sorted_rows
 
 # Made-up product rows with the awkward text a product file carries.
 PRODUCT_CSV = '''sku_id,sku_description,price,insert_timestamp_utc
@@ -33,6 +38,32 @@ def test_csv_with_explicit_schema_and_with_inference(spark, scratch):
     assert dict(conform(inferred, PRODUCT_SCHEMA).dtypes) == {"sku_id": "string", "price": "double"}
 
 
+def test_every_value_survives_csv_files(spark, scratch):
+    pick = random.Random(5)
+    # Made-up texts of the characters that CSV treats specially, and some that only look special.
+    texts = [None, "", '"', '""', "null", " ", "\t a ", "\\", "a\\", "a\r\nb", "\r", "\n", "#x", "\ufeffx", "\u2028", "é😀"]
+    texts += ["".join(pick.choices('ab",\n\r \\#\'\t', k=pick.randint(1, 8))) for _ in range(500)]
+    start = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    rows = [
+        (t, texts[(i * 7) % len(texts)], start + timedelta(microseconds=pick.randrange(2 * 10**15)), pick.random() * 10 ** pick.randint(-8, 9), pick.randrange(-2**63, 2**63))
+        for i, t in enumerate(texts)
+    ]
+    df = spark.createDataFrame([*rows, (None,) * 5], "a string, b string, at timestamp, price double, n long")
+    write_csv(df, f"{scratch}/csv", rows_per_file=50)
+    assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) > 8
+    assert sorted_rows(read_csv(spark, f"{scratch}/csv", df.schema)) == sorted_rows(df)
+    assert sorted_rows(conform(read_csv(spark, f"{scratch}/csv"), df.schema)) == sorted_rows(df)
+
+
+def test_fact_from_files_equals_fact_from_tables(spark, odd_dir, scratch):
+    for name in ("product_bv", "sales_bv"):
+        table = read_table(spark, odd_dir, name)
+        write_csv(table.select(*reversed(table.columns)), f"{scratch}/{name}", rows_per_file=5000)
+    window = {"start": "2025-02-27", "end": "2025-03-02"}
+    files = daily_revenue_of_files(spark, f"{scratch}/product_bv", f"{scratch}/sales_bv", **window)
+    assert sorted_rows(files) == sorted_rows(daily_revenue(spark, odd_dir, **window))
+
+
 def test_read_by_view_name(spark, small_dir):
     register_view(read_table(spark, small_dir, "sales_bv"), "sales_view_test")
     sales = conform_sales(read_view(spark, "sales_view_test"))

@@ -89,10 +89,10 @@ def test_apply_changes_stream_survives_restart(spark, small_dir, scratch):
     for f in sorted(os.listdir(folder))[2:]:
         shutil.move(os.path.join(folder, f), os.path.join(held, f))
     base = os.path.join(scratch, "job")
-    stream_apply_changes(spark, data, base=base, buckets=8, files_per_trigger=1)
+    stream_apply_changes(spark, data, base=base, files_per_trigger=1, fold_every=2)
     for f in sorted(os.listdir(held)):
         shutil.move(os.path.join(held, f), os.path.join(folder, f))
-    out = stream_apply_changes(spark, data, base=base, buckets=8, files_per_trigger=1)
+    out = stream_apply_changes(spark, data, base=base, files_per_trigger=1, fold_every=2)
     expected = apply_sales_changes(spark, small_dir).drop("source")
     assert rows(out) == rows(expected)
 
@@ -107,10 +107,10 @@ def change_feed(spark, folder, lines, changes):
     spark.createDataFrame(rows, feed).write.parquet(f"{folder}/sales_changes.parquet")
 
 
-def test_a_deleted_line_goes_even_if_it_is_alone_in_its_bucket(spark, scratch):
+def test_a_deleted_line_goes_and_others_stay(spark, scratch):
     lines = [(f"o{i}", "A", i + 1) for i in range(6)]
     change_feed(spark, scratch, lines, [("D", f"o{i}", "A", None) for i in range(3)] + [("U", "o4", "A", 9)])
-    out = stream_apply_changes(spark, scratch, base=f"{scratch}/job", buckets=64)
+    out = stream_apply_changes(spark, scratch, base=f"{scratch}/job")
     assert {r.order_id: r.sales for r in out.collect()} == {"o3": 4, "o4": 9, "o5": 6}
 
 
