@@ -10,12 +10,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from factgrid.functions.time import utc_day
 from factgrid.operators.versions import latest_per_key, latest_sales_lines
 
 KEYS = ["order_id", "sku_id"]
 
+# Order lines and changes to them in one shape, as tables of order lines store them.
+LINE_STATES_SCHEMA = StructType(
+    [
+        StructField("order_id", StringType()),
+        StructField("sku_id", StringType()),
+        StructField("order_ts", TimestampType()),
+        StructField("sales", LongType()),
+        StructField("deleted", BooleanType()),
+        StructField("change_seq", LongType()),
+    ]
+)
+
+
+def starting_states(sales: DataFrame) -> DataFrame:
+    """The latest load of each order line as a state that any change replaces."""
+    return snapshot_lines(sales).withColumns({"deleted": F.lit(False), "change_seq": F.lit(None).cast("long")})
+
+
+def changed_states(changes: DataFrame) -> DataFrame:
+    """The state that each change gives its order line."""
+    return changes.select(*KEYS, "order_ts", "sales", (F.col("op") == "D").alias("deleted"), "change_seq")
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """Per order line the state with the largest change_seq; repeats are identical."""
+    return latest_per_key(states, KEYS, ["change_seq"], ["order_ts", "sales", "deleted", "change_seq"])
+
 
 def snapshot_lines(sales: DataFrame) -> DataFrame:
     """The current order lines: the latest load of each (order_id, sku_id)."""
@@ -65,3 +93,14 @@ def days_of_changes(merged: DataFrame) -> DataFrame:
     new = F.when(F.col("op") != "D", utc_day("new_ts"))
     days = F.array_distinct(F.array_compact(F.array(old, new)))
     return m.select(*KEYS, F.explode(days).alias("date_id"))
+
+
+def days_of_states(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The UTC days (date_id) of changed order lines before and after the changes, given one state per line in each frame.
+
+    A change older than the line's stored state leaves it as it is.
+    """
+    state = F.struct("change_seq", "order_ts", "deleted")
+    both = changes.select(*KEYS, state.alias("new")).join(before.select(*KEYS, state.alias("old")), KEYS, "left")
+    states = F.array_compact(F.array("old", F.greatest("old", "new")))
+    return both.select(F.inline(states)).where("not deleted and order_ts is not null").select(utc_day("order_ts").alias("date_id")).distinct()

@@ -89,9 +89,10 @@ def forecast_daily_units(
     train = DayWindow(train_start, train_end)
     horizon = DayWindow(train.end + timedelta(days=1), horizon_end)
     series = units_series(spark, folder, train)
-    age = lambda i: F.size("units") - 1 - i
-    weighted = F.transform("units", lambda u, i: F.struct(u.alias("units"), F.pow(F.lit(0.5), age(i) / half_life_days).alias("weight")))
-    half = F.aggregate(weighted, F.lit(0.0), lambda total, d: total + d["weight"]) / 2
+    weight = lambda i: F.pow(F.lit(0.5), (train.n_days - 1 - i) / half_life_days)
+    weighted = F.transform("units", lambda u, i: F.struct(u.alias("units"), weight(i).alias("weight")))
+    # Every series has one value per training day, so all have the same total weight.
+    half = sum(0.5 ** (age / half_life_days) for age in range(train.n_days)) / 2
     # Walk the days from fewest to most units until half of the weight is passed.
     start = F.struct(F.lit(0.0).alias("passed"), F.lit(0.0).alias("units"))
     median = F.aggregate(

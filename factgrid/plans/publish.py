@@ -32,6 +32,7 @@ from factgrid.operators.versions import load_history, validity_ranges
 from factgrid.plans.common import build_daily_revenue, daily_fact, fact_columns, products_of
 from factgrid.plans.reports import late_rows, published_days
 from factgrid.plans.revenue import valid_price_dense
+from factgrid.sinks.batch_log import BatchLog
 from factgrid.sinks.partitioned import (
     create_table,
     group_rows,
@@ -238,23 +239,25 @@ def restate_from_changes(
     end: str = "2025-04-30",
     target: str | None = None,
 ) -> DataFrame:
-    """Apply the change feed, keep the new order lines and rebuild every day a change touched."""
+    """Apply the change feed to the kept order lines and rebuild every day a change touched.
+
+    `target` keeps the order lines beside the fact. They start as the latest loads of the sales;
+    a later feed goes on from where the one before it ended. The feed is appended
+    only once the touched days are published, so a failed run is repaired by running it again.
+    """
     base = _target(spark, target, "changes")
     window = DayWindow(start, end)
-    snapshot = change_ops.snapshot_lines(read_table(spark, folder, "sales_bv"))
-    decided = change_ops.deciding_changes(read_table(spark, folder, "sales_changes"))
-    # One row per order line with its snapshot and deciding change, computed once.
-    merged = stage_table(change_ops.merge_changes(snapshot, decided), "changes")
-    change_ops.lines_after(merged).write.mode("overwrite").parquet(f"{base}/order_lines")
-    lines = spark.read.parquet(f"{base}/order_lines")
-    touched = change_ops.days_of_changes(merged).where(window.contains(F.col("date_id")))
-    days = _days_in(touched)
     fact_path = f"{base}/fact"
-    if not days.n_days:
-        create_table(spark, fact_path)
-        return read_partitioned(spark, fact_path)
-    fact = build_daily_revenue(products_of(spark, folder), lines, days)
-    publish(fact, fact_path, days)
+    log = BatchLog(spark, f"{base}/order_lines", change_ops.LINE_STATES_SCHEMA, change_ops.newest_states)
+    log.start(lambda: change_ops.starting_states(read_table(spark, folder, "sales_bv")), spark)
+    changes = stage_table(change_ops.newest_states(change_ops.changed_states(read_table(spark, folder, "sales_changes"))), "changes")
+    before = log.read(spark)
+    after = change_ops.newest_states(before.unionByName(changes))
+    days = _days_in(change_ops.days_of_states(before, changes).where(window.contains(F.col("date_id"))))
+    create_table(spark, fact_path)
+    if days.n_days:
+        publish(build_daily_revenue(products_of(spark, folder), after.where("not deleted"), days), fact_path, days)
+    log.append(changes, log.next_batch(spark))
     return read_partitioned(spark, fact_path).where(days.contains(F.col("date_id")))
 
 

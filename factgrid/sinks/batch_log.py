@@ -1,4 +1,4 @@
-"""A table that grows by one part per micro-batch and is put together when read.
+"""A table that grows by one part per batch and is put together when read.
 
 Appending costs as much as the batch holds, whatever keys its rows have: no
 earlier part is rewritten. Every so many batches all parts are folded into a new
@@ -19,7 +19,7 @@ FOLDED_SCHEMA = StructType([StructField("upto", LongType())])
 
 
 class BatchLog:
-    """Rows of `schema` under `path`, one part per micro-batch.
+    """Rows of `schema` under `path`, one part per batch, numbered from 0.
 
     `combine` turns any union of parts into the table they stand for, such as sums
     per key or the newest row per key. It is also applied to its own results, so
@@ -42,6 +42,11 @@ class BatchLog:
         if self.folded(spark) is None:
             self._write_base(rows(), -1)
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number after the last batch."""
+        stored = spark.read.schema(self.schemas["batch"]).parquet(f"{self.path}/batch").agg(F.max("batch")).first()[0]
+        return max(n for n in (stored, self.folded(spark), -1) if n is not None) + 1
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows. A replayed batch that is part of the base already changes nothing."""
         spark = rows.sparkSession

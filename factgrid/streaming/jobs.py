@@ -2,7 +2,7 @@
 
 Each job runs a Structured Streaming query with `availableNow`, so it
 processes everything present and stops; run again later it resumes from its
-checkpoint. Results are appended batch by batch (see `factgrid.streaming.batch_log`)
+checkpoint. Results are appended batch by batch (see `factgrid.sinks.batch_log`)
 or merged into partitioned Parquet tables (see `factgrid.streaming.merge`).
 """
 
@@ -11,20 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, DateType, LongType, StringType, StructField, StructType,
 )
 
 from factgrid.functions.time import DaySet, DayWindow, utc_day
 from factgrid.operators import landing as landing_ops
-from factgrid.operators.changes import KEYS, snapshot_lines
+from factgrid.operators.changes import LINE_STATES_SCHEMA, changed_states, newest_states, starting_states
 from factgrid.operators.timegrid import densify
-from factgrid.operators.versions import latest_per_key
 from factgrid.plans.common import fact_columns, products_of
 from factgrid.plans.publish import publish
+from factgrid.sinks.batch_log import BatchLog
 from factgrid.sinks.partitioned import create_table, new_table_path, read_partitioned
 from factgrid.sources.schemas import TYPED_LANDING_SCHEMA
 from factgrid.sources.tables import read_table
-from factgrid.streaming.batch_log import BatchLog
 from factgrid.streaming.merge import merge_partitions, source_stream
 
 UNITS_SCHEMA = StructType(
@@ -33,16 +32,6 @@ UNITS_SCHEMA = StructType(
 ARRIVAL_SCHEMA = StructType(
     [StructField("date_id", DateType()), StructField("rows", LongType()), StructField("late_rows", LongType())]
 )
-CHANGED_SCHEMA = StructType(
-    [
-        StructField("order_id", StringType()),
-        StructField("sku_id", StringType()),
-        StructField("order_ts", TimestampType()),
-        StructField("sales", LongType()),
-        StructField("deleted", BooleanType()),
-        StructField("change_seq", LongType()),
-    ]
-)
 QUARANTINE_SCHEMA = StructType(
     [
         StructField("source_file", StringType()),
@@ -108,11 +97,6 @@ def stream_late_arrival_counts(
     return log.read(spark)
 
 
-def _newest_changes(parts: DataFrame) -> DataFrame:
-    """Per order line the row with the largest change_seq; starting lines have none and give way to any change."""
-    return latest_per_key(parts, KEYS, ["change_seq"], ["order_ts", "sales", "deleted", "change_seq"])
-
-
 def stream_apply_changes(
     spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None, fold_every: int = 50
 ) -> DataFrame:
@@ -125,14 +109,10 @@ def stream_apply_changes(
     keys are spread. Deletes are rows too, which the returned frame leaves out.
     """
     base = base or new_table_path(spark, "stream_order_lines")
-    log = BatchLog(spark, f"{base}/lines", CHANGED_SCHEMA, _newest_changes, fold_every)
-    start = lambda: snapshot_lines(read_table(spark, folder, "sales_bv")).withColumns(
-        {"deleted": F.lit(False), "change_seq": F.lit(None).cast("long")}
-    )
-    log.start(start, spark)
-    changes = source_stream(spark, folder, "sales_changes", files_per_trigger)
-    rows = changes.select(*KEYS, "order_ts", "sales", (F.col("op") == "D").alias("deleted"), "change_seq")
-    _run(rows.writeStream.foreachBatch(lambda batch, number: log.append(_newest_changes(batch), number)), f"{base}/_checkpoint")
+    log = BatchLog(spark, f"{base}/lines", LINE_STATES_SCHEMA, newest_states, fold_every)
+    log.start(lambda: starting_states(read_table(spark, folder, "sales_bv")), spark)
+    changes = changed_states(source_stream(spark, folder, "sales_changes", files_per_trigger))
+    _run(changes.writeStream.foreachBatch(lambda batch, number: log.append(newest_states(batch), number)), f"{base}/_checkpoint")
     return log.read(spark).where(~F.col("deleted")).drop("deleted", "change_seq")
 
 

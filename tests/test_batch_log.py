@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from factgrid.streaming.batch_log import BatchLog
+from factgrid.sinks.batch_log import BatchLog
 
 SCHEMA = StructType([StructField("key", StringType()), StructField("n", LongType())])
 
