@@ -21,6 +21,7 @@ from factgrid.sources.tables import read_table
 SAMPLE_TEXTS = 20_000
 PROFILE = 300
 BINS = 1 << 16
+CELLS = 1 << 21  # most counts of texts by n-grams held at once
 UNKNOWN = "und"
 
 
@@ -121,8 +122,9 @@ def identify_languages(
     profiles = docs.sparkSession.sparkContext.broadcast(fit(docs, id_col, text_col, lang_col, sample))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = max(1, CELLS // max(1, profiles.value.places.shape[1]))
         for batch in batches:
-            for part in slices(batch, "letters", 1 << 20):
+            for part in (rows.slice(i, most) for rows in slices(batch, "letters", 1 << 20) for i in range(0, rows.num_rows, most)):
                 names, scores = profiles.value.identify(part.column("letters"))
                 yield pa.RecordBatch.from_arrays([part.column(key), pa.array(names, pa.string()), pa.array(scores)], [key, "lang_pred", "score"])
 
