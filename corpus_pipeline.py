@@ -18,39 +18,42 @@ from factgrid.sinks.partitioned import stage_table
 from factgrid.sources.tables import read_table
 
 TOXIC = 0.3
-ROW = "_row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a written number per row: ids can be null or repeat. Later stages keep the number."""
-    return docs if ROW in docs.columns else stage_table(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    return name if name not in docs.columns else _unused(docs, f"{name}_")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows whose number is not rejected. The numbers are written first, so Spark knows how few they are."""
-    return docs.join(stage_table(rejected.select(ROW), "rejected"), ROW, "left_anti").select(*docs.columns)
+def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with each whole row in one more column, so that decisions can travel with it: ids can be null or repeat."""
+    row = _unused(docs, "row")
+    return docs.withColumn(row, F.struct(*docs.columns)), row
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that score below the toxicity threshold."""
-    docs = _numbered(docs)
-    scored = score_toxicity(docs, read_table(spark, folder, "labels"), key_col=ROW)
-    return _without(docs, scored.where(F.col("score") >= TOXIC))
+    rows, row = _with_row(docs)
+    return score_toxicity(rows, read_table(spark, folder, "labels"), key_col=row).where(F.col("score") < TOXIC).select(f"{row}.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in which a language can be told; null texts, texts without letters and unknown scripts go."""
-    docs = _numbered(docs)
-    return _without(docs, identify_languages(docs, key_col=ROW).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") == 0)))
+    rows, row = _with_row(docs)
+    return identify_languages(rows, key_col=row).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select(f"{row}.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates: one with the smallest id. Null ids come last."""
-    docs = _numbered(docs)
-    classes = stage_table(jaccard_join(docs, ROW).select(ROW, "class_id").join(docs.select(ROW, "doc_id"), ROW), "classes")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW))
-    kept = classes.groupBy("class_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
-    return _without(docs, classes.join(kept, ROW, "left_anti"))
+    """Keep one row of each group of near-duplicates: one with the smallest id. Null ids come last.
+
+    The rows are numbered and written first, so that the numbers stay the same.
+    """
+    row = _unused(docs, "row")
+    numbered = stage_table(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    classes = jaccard_join(numbered, row).select(row, "class_id").join(numbered.select(row, F.col("doc_id").alias("of")), row)
+    first = F.min(F.struct(F.col("of").isNull().alias("unknown"), "of", F.col(row).alias("number")))
+    kept = classes.groupBy("class_id").agg(first.alias("first")).select(F.col("first.number").alias(row))
+    return numbered.join(stage_table(kept, "kept"), row, "left_semi").drop(row)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
