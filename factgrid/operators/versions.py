@@ -80,6 +80,25 @@ def with_previous(df: DataFrame, key: str, start: str, value_cols: Sequence[str]
     return local.join(earlier, [key, "_day"]).select(*df.columns, F.coalesce("_near", "_far").alias(name))
 
 
+def as_of(points: DataFrame, at: str, history: DataFrame, start: str, key: str, value_cols: Sequence[str], name: str) -> DataFrame:
+    """Add to each point the key's row of `history` that started last at or before `at`, as a struct; NULL if none had.
+
+    `history` holds one row per (key, start). Both frames are sorted together, first within
+    the UTC day and then day by day, so there is no range join and a key with
+    very many rows is spread over its days.
+    """
+    point = F.struct(*points.columns)
+    rows = points.select(key, F.col(at).alias("_at"), F.lit(1).alias("_kind"), point.alias("_point")).unionByName(
+        history.select(key, F.col(start).alias("_at"), F.lit(0).alias("_kind"), F.struct(*value_cols).alias("_state")), allowMissingColumns=True
+    ).withColumn("_day", utc_day("_at"))
+    within = Window.partitionBy(key, "_day").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = rows.groupBy(key, "_day").agg(F.max_by("_state", F.when(F.col("_kind") == 0, F.col("_at"))).alias("_last"))
+    earlier = lasts.select(key, "_day", F.last("_last", ignorenulls=True).over(before).alias("_far"))
+    found = rows.withColumn("_near", F.last("_state", ignorenulls=True).over(within)).where("_kind = 1").join(earlier, [key, "_day"])
+    return found.select("_point.*", F.coalesce("_near", "_far").alias(name))
+
+
 def version_starts(df: DataFrame, key: str, start: str, value_cols: Sequence[str]) -> DataFrame:
     """The rows whose values differ from the key's row before; NULL equals NULL, and a key's first row always counts."""
     previous = with_previous(df, key, start, value_cols, "_previous")

@@ -23,8 +23,8 @@ def sales_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sales_bv").select("sku_id", "order_ts", "sales")
 
 
-def fact_columns(dense: DataFrame) -> DataFrame:
-    """(sku_id, date_id, price, sales, revenue) from a dense frame with price and units."""
+def fact_columns(dense: DataFrame, *more: str) -> DataFrame:
+    """(sku_id, date_id, price, sales, revenue) and `more` from a dense frame with price and units."""
     units = F.coalesce(F.col("sales"), F.lit(0)).cast("long")
     return dense.select(
         F.col("sku_id"),
@@ -32,6 +32,7 @@ def fact_columns(dense: DataFrame) -> DataFrame:
         F.col("price").cast("double"),
         units.alias("sales"),
         (F.col("price") * units.cast("double")).alias("revenue"),
+        *more,
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -161,3 +161,53 @@ def price_change_effect(spark: SparkSession, folder: str, start: str = "2025-01-
     return with_previous(rates, "sku_id", "valid_from", ["price", "units_per_day"]).select(
         "*", F.col("previous.price").alias("previous_price"), F.col("previous.units_per_day").alias("previous_units_per_day")
     ).drop("previous")
+
+
+def _root(prices: Column, steps: int = 64) -> Column:
+    """The elasticity e at which days weighed by price^e have the units' mean log price, by bisection.
+
+    `prices` is an array of (x, days), x being the log price less that mean. The weighted sum of
+    x rises with e, and it changes its sign within the bounds taken here.
+    """
+    low, high = F.array_min(prices)["x"], F.array_max(prices)["x"]
+    days = F.aggregate(prices, F.lit(0.0), lambda total, p: total + p["days"])
+    reach = (F.log(days * F.greatest(-low / high, -high / low)) + 1) / F.least(-low, high)
+
+    def halve(range_: Column, _: Column) -> Column:
+        middle = (range_["low"] + range_["high"]) / 2
+        # The largest exponent is taken off, so that nothing overflows.
+        weight = lambda p: p["days"] * F.exp(middle * p["x"] - F.greatest(middle * low, middle * high))
+        above = F.aggregate(prices, F.lit(0.0), lambda total, p: total + weight(p) * p["x"]) > 0
+        return F.struct(F.when(above, range_["low"]).otherwise(middle).alias("low"), F.when(above, middle).otherwise(range_["high"]).alias("high"))
+
+    start = F.struct((-reach).alias("low"), reach.alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve, lambda range_: (range_["low"] + range_["high"]) / 2)
+
+
+def price_elasticity(spark: SparkSession, folder: str, start: str = "2025-01-01", end: str = "2025-04-30") -> DataFrame:
+    """How strongly each product's daily units respond to its price: the exponent e of units ~ price^e.
+
+    The best e under Poisson noise gives the days' prices, weighed by price^e, the same mean log as
+    the units sold have. Days without units count; days without a price above 0 are left out.
+    The exponent is NULL where it can't be told: with one price, without units, or with units only at the lowest or highest price.
+    """
+    days = DayWindow(start, end)
+    events = read_table(spark, folder, "price_events")
+    units = daily_units(_counted(sales_of(spark, folder)), days)
+    dense = densify(events.select("sku_id").distinct(), days, prices=deciding_events(events, days), units=units)
+    priced = forward_fill(dense, "event").select("sku_id", F.col("event.price").alias("price"), F.coalesce("sales", F.lit(0)).alias("units"))
+    by_price = priced.where("price > 0").groupBy("sku_id", "price").agg(F.count("*").alias("days"), F.sum("units").alias("units"))
+    per_sku = by_price.groupBy("sku_id").agg(
+        F.sum("days").alias("days"),
+        F.count("*").alias("prices"),
+        F.sum("units").alias("units"),
+        (F.sum(F.col("units") * F.log("price")) / F.sum(F.when(F.col("units") > 0, F.col("units")))).alias("mean"),
+        F.min(F.when(F.col("units") > 0, F.col("price"))).alias("least_sold"),
+        F.max(F.when(F.col("units") > 0, F.col("price"))).alias("most_sold"),
+        F.collect_list(F.struct("price", "days")).alias("points"),
+    )
+    centred = F.transform("points", lambda p: F.struct((F.log(p["price"]) - F.col("mean")).alias("x"), p["days"].cast("double").alias("days")))
+    # Units at a price that is neither the lowest nor the highest, or at both of these, fix the exponent.
+    told = (F.col("most_sold") > F.array_min("points")["price"]) & (F.col("least_sold") < F.array_max("points")["price"])
+    exponents = per_sku.withColumn("centred", centred)
+    return exponents.select("sku_id", "days", "prices", F.col("units").cast("long"), F.when(told, _root(F.col("centred"))).alias("elasticity"))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factgrid.functions.time import DayWindow, utc_day
-from factgrid.operators.joins import join_small
 from factgrid.operators import versions
+from factgrid.operators.conform import conform_products
+from factgrid.operators.joins import join_small
 from factgrid.operators.versions import latest_sales_lines
 from factgrid.plans.common import sold_days
+from factgrid.sinks.partitioned import stage_table
 from factgrid.sources.tables import read_table
 
 HOUR_MICROS = 3_600_000_000
@@ -234,6 +236,54 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def explain_restated_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per published day, how late sales, changed prices and new products move its revenue if rebuilt today.
+
+    Revenue as published counts what was loaded when the day last ran successfully.
+    Products without a load then are new; a missing price counts as 0. Only products that sold on a day
+    can move it, so daily sums are compared and nothing is densified.
+    """
+    products = read_table(spark, folder, "product_bv")
+    published = published_days(read_table(spark, folder, "load_runs"))
+    sales = read_table(spark, folder, "sales_bv").where(F.col("sku_id").isNotNull() & F.col("order_ts").isNotNull() & (F.col("sales") > 0))
+    dated = join_small(sales.withColumn("date_id", utc_day("order_ts")), published, "date_id")
+    known = F.col("insert_timestamp_utc") <= F.col("last_success_at")
+    sums = dated.groupBy("sku_id", "date_id", "last_success_at").agg(
+        F.sum("sales").alias("units_now"), F.sum(F.when(known, F.col("sales")).otherwise(0)).alias("units_then")
+    )
+    priced = versions.as_of(sums, "last_success_at", versions.load_history(products), "insert_timestamp_utc", "sku_id", ["price"], "load")
+    current = conform_products(products).select("sku_id", F.coalesce("price", F.lit(0.0)).alias("now"))
+    then, now, new = F.coalesce("load.price", F.lit(0.0)), F.col("now"), F.col("load").isNull()
+    parts = {
+        "published_revenue": then * F.col("units_then"),
+        "late_sales": F.when(~new, then * (F.col("units_now") - F.col("units_then"))),
+        "price_changes": F.when(~new, (now - then) * F.col("units_now")),
+        "new_products": F.when(new, now * F.col("units_now")),
+        "restated_revenue": now * F.col("units_now"),
+    }
+    days = priced.join(current, "sku_id").groupBy("date_id").agg(*[F.sum(part).alias(name) for name, part in parts.items()])
+    return published.select("date_id").join(days, "date_id", "left").fillna(0.0)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of products, the orders that contain both and how far they exceed chance (`lift`).
+
+    An order contains a product with positive units, however often its line was
+    loaded. Every pair is counted, those of single orders too.
+    """
+    sales = read_table(spark, folder, "sales_bv").where(F.col("sku_id").isNotNull() & (F.col("sales") > 0))
+    bought = stage_table(sales.select("order_id", "sku_id").distinct(), "bought")
+    orders = bought.select("order_id").distinct().count()
+    sold = bought.groupBy("sku_id").agg(F.count("*").alias("n"))
+    other = bought.withColumnRenamed("sku_id", "sku_b")
+    pairs = (
+        bought.withColumnRenamed("sku_id", "sku_a").join(other, "order_id").where("sku_a < sku_b")
+        .groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders"))
+    )
+    counted = pairs.join(sold.toDF("sku_a", "orders_a"), "sku_a").join(sold.toDF("sku_b", "orders_b"), "sku_b")
+    lift = F.col("orders") * F.lit(float(orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
 
 def sales_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per order day of the latest load: how much later loads corrected the order lines.

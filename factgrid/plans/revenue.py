@@ -305,6 +305,19 @@ def check_missing_price(
     )
 
 
+def check_missing_price_window(
+    spark: SparkSession, folder: str, start: str = "2025-01-01", end: str = "2025-04-30"
+) -> DataFrame:
+    """Per day of the window, the products whose current price is missing but which sold, and their units."""
+    days = DayWindow(start, end)
+    unpriced = products_of(spark, folder).where(F.col("price").isNull()).select("sku_id")
+    hidden = timegrid.daily_units(sales_of(spark, folder), days).join(unpriced, "sku_id", "left_semi")
+    sums = hidden.groupBy("date_id").agg(F.count("*").alias("products_sold"), F.sum("sales").alias("units"))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    calendar = spark.range(1).select(F.explode(days.days_array()).alias("date_id"))
+    return calendar.join(sums, "date_id", "left").select("date_id", zero("products_sold"), zero("units"))
+
+
 def valid_price_changes(
     spark: SparkSession, folder: str, start: str = "2025-03-01", end: str = "2025-03-31"
 ) -> DataFrame:

@@ -4,7 +4,8 @@ import os
 from datetime import date, datetime, timezone
 
 from factgrid.functions.time import DayWindow
-from factgrid.plans.dimension import load_dimension, maintain_product_dimension, read_dimension
+from factgrid.plans.dimension import load_dimension, maintain_product_dimension, publish_star_schema, read_dimension
+from factgrid.plans.revenue import daily_revenue
 from factgrid.sources.tables import read_table
 from tests.frames import sorted_rows
 
@@ -57,3 +58,24 @@ def test_a_new_slice_leaves_earlier_files_alone(spark, small_dir, scratch):
 def test_no_loads(spark, scratch):
     spark.createDataFrame([], LOADS).write.parquet(f"{scratch}/product_bv.parquet")
     assert maintain_product_dimension(spark, scratch).collect() == []
+
+
+def test_star_fact_points_to_the_version_of_the_day(spark, odd_dir, scratch):
+    star = publish_star_schema(spark, odd_dir, "2025-02-10", "2025-02-20", f"{scratch}/star")
+    fact = daily_revenue(spark, odd_dir, "2025-02-10", "2025-02-20")
+    assert sorted_rows(star.select(*fact.columns)) == sorted_rows(fact)
+    loads = {}
+    lowest = lambda x: (x is not None, x if x is not None else 0)
+    for r in read_table(spark, odd_dir, "product_bv").collect():
+        rank = (lowest(r.price), (r.sku_description is not None, (r.sku_description or "").encode()))
+        known = loads.setdefault(r.sku_id, {})
+        known[r.insert_timestamp_utc] = max(known.get(r.insert_timestamp_utc, (rank, r)), (rank, r), key=lambda x: x[0])
+    for r in star.collect():
+        known = {t.astimezone(timezone.utc): row for t, (_, row) in loads[r.sku_id].items()}
+        midnight = datetime(r.date_id.year, r.date_id.month, r.date_id.day, tzinfo=timezone.utc)
+        load = known[max((t for t in known if t <= midnight), default=min(known))]
+        assert (r.sku_description, r.version_price) == (load.sku_description, load.price)
+    products = spark.read.parquet(f"{scratch}/star/product")
+    assert products.select("product_key").distinct().count() == products.count()
+    assert star.select("product_key").distinct().join(products, "product_key", "left_anti").isEmpty()
+    assert spark.read.parquet(f"{scratch}/star/revenue").columns == ["sku_id", "price", "sales", "revenue", "product_key", "date_id"]

@@ -1,6 +1,7 @@
 """Prices that change during a day, arrive late or are corrected, on hand-made rows."""
 
-from datetime import date, datetime, timezone
+import math
+from datetime import date, datetime, timedelta, timezone
 
 from factgrid.functions.time import DayWindow
 from factgrid.plans import prices
@@ -90,5 +91,46 @@ def test_periods_are_cut_by_the_window(spark, scratch):
     ]
 
 
+def solved(points):
+    """The exponent for (price, days, units) by plain bisection in wide bounds; None where none or many fit."""
+    units, ends = sum(u for *_, u in points), {min(points)[0], max(points)[0]}
+    sold = {p for p, _, u in points if u}
+    if len(points) < 2 or not units or (len(sold) == 1 and sold <= ends):
+        return None
+    mean = sum(u * math.log(p) for p, _, u in points) / units
+    low, high = -1e6, 1e6
+    for _ in range(200):
+        e = (low + high) / 2
+        top = max(e * math.log(p) for p, *_ in points)
+        pull = sum(n * math.exp(e * math.log(p) - top) * (math.log(p) - mean) for p, n, _ in points)
+        low, high = (low, e) if pull > 0 else (e, high)
+    return (low + high) / 2
+
+
+def test_elasticity_fits_the_units(spark, scratch):
+    # Made-up products: each price holds for some days, on the first of which all its units are sold.
+    cases = {
+        "falls": [(1.0, 10, 100), (2.0, 10, 25)], "rises": [(5.0, 3, 1), (7.0, 4, 30), (6.0, 2, 9)], "steep": [(10.0, 20, 5000), (10.01, 5, 1)],
+        "one price": [(3.0, 9, 9)], "no units": [(1.0, 2, 0), (2.0, 2, 0)], "lowest only": [(1.0, 2, 5), (2.0, 2, 0), (3.0, 1, 0)],
+        "highest only": [(1.0, 2, 0), (2.0, 2, 7)], "middle only": [(1.0, 2, 0), (2.0, 2, 7), (9.0, 3, 0)], "cheap": [(0.01, 5, 900), (400.0, 5, 1)],
+    }
+    events, sales = [(999, "falls", None, at(30), at(1)), (998, "free", 0.0, at(1), at(1))], []
+    for sku, periods in cases.items():
+        day = at(1)
+        for price, days, units in periods:
+            events.append((len(events), sku, price, day, at(1)))
+            sales += [(sku, f"o{len(sales)}", units, day + timedelta(hours=5), at(1))] if units else []
+            day += timedelta(days=days)
+        events.append((len(events), sku, None, day, at(1)))
+    write(spark, scratch, price_events=events, sales_bv=sales)
+    found = {r.sku_id: r for r in prices.price_elasticity(spark, scratch, start="2025-03-01", end="2025-03-31").collect()}
+    assert found.keys() == cases.keys()
+    for sku, periods in cases.items():
+        r, e = found[sku], solved(periods)
+        assert (r.days, r.prices, r.units) == (sum(n for _, n, _ in periods), len(periods), sum(u for *_, u in periods))
+        assert (r.elasticity is None) == (e is None), sku
+        assert e is None or abs(r.elasticity - e) <= 1e-4 * max(1, abs(e)), (sku, r.elasticity, e)
+
+
 def test_a_window_of_months(spark):
     assert DayWindow("2025-02-01").whole_months() == DayWindow("2025-02-01", "2025-02-28")
