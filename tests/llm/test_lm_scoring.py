@@ -47,3 +47,21 @@ def test_empty_target_and_repeated_rows(spark):
     assert sorted(r.words for r in rows) == [1, 2, 2]
     assert all(r.target_loss == pytest.approx(math.log(6)) for r in rows)
     assert lm_scoring.cross_entropy_difference(docs.limit(0), docs).collect() == []
+
+
+def test_target_given_by_ids(spark):
+    pick = random.Random(6)
+    texts = [None, "", *(" ".join(pick.choices("abcdefgh", k=pick.randint(1, 9))) for _ in range(80))]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, part int")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 80, 3), 3, 3, 5000, None]], "doc_id long")
+    found = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(docs, ids, within=True).collect()}
+    for i, losses in enumerate(plain_losses(texts, [texts[0:80:3], texts])):
+        assert [found[i].target_loss, found[i].background_loss] == (losses if losses[0] is None else pytest.approx(losses, rel=1e-5))
+
+
+def test_a_part_writes_only_to_ranges_with_its_keys():
+    import numpy as np
+    import pyarrow as pa
+
+    rows = lm_scoring._ask(pa.array(["a b a "]), np.ones(1), True, 10_000, 0)
+    assert rows.num_rows <= 6
