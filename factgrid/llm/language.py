@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factgrid.llm.labelled import held_out, label_sample
@@ -21,7 +21,7 @@ from factgrid.sources.tables import read_table
 SAMPLE_TEXTS = 20_000
 PROFILE = 300
 BINS = 1 << 16
-CELLS = 1 << 21  # most counts of texts by n-grams held at once
+CELLS = 1 << 20  # most counts of texts by n-grams held at once
 UNKNOWN = "und"
 
 
@@ -107,29 +107,36 @@ def fit(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sample: int)
     return Profiles(ranks)
 
 
-def identify_languages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_TEXTS,
-    key_col: str | None = None,
-) -> DataFrame:
-    """Predict the language of every whole text: `id_col`, `lang_pred`, `score` (0 to 1, higher fits better).
+def language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_TEXTS) -> Column:
+    """The language of a text, as a column for any frame with `text_col`: a struct of `lang_pred` and `score`.
 
-    Languages are learned from texts with a non-null `lang_col` outside the
+    The score is 0 to 1, and a higher one fits better. Languages are learned from texts with a non-null `lang_col` outside the
     held-out quarter. Null texts and texts without letters are `und` with score
-    0, as is everything when nothing could be learned. Repeated rows stay.
-    With `key_col`, that column is returned in place of `id_col`.
+    0, as is everything when nothing could be learned.
     """
-    key = key_col or id_col
     profiles = docs.sparkSession.sparkContext.broadcast(fit(docs, id_col, text_col, lang_col, sample))
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         most = max(1, CELLS // max(1, profiles.value.places.shape[1]))
-        for batch in batches:
-            for part in (rows.slice(i, most) for rows in slices(batch, "letters", 1 << 20) for i in range(0, rows.num_rows, most)):
-                names, scores = profiles.value.identify(part.column("letters"))
-                yield pa.RecordBatch.from_arrays([part.column(key), pa.array(names, pa.string()), pa.array(scores)], [key, "lang_pred", "score"])
+        for letters in batches:
+            names, scores = [np.zeros(0, object)], [np.zeros(0)]
+            for rows in slices(pa.RecordBatch.from_arrays([letters], ["letters"]), "letters", 1 << 19):
+                for i in range(0, rows.num_rows, most):
+                    found = profiles.value.identify(rows.column("letters").slice(i, most))
+                    names.append(found[0])
+                    scores.append(found[1])
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(names), pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    source = docs.select(key, letters_text(F.col(text_col)).alias("letters"))
-    return source.mapInArrow(identify, f"`{key}` {docs.schema[key].dataType.simpleString()}, lang_pred string, score double")
+    return identify(letters_text(F.col(text_col)))
+
+
+def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Predict the language of every whole text: `id_col`, `lang_pred` and `score` by `language`, which takes the same options.
+
+    Repeated rows stay.
+    """
+    return docs.select(id_col, language(docs, id_col, text_col, **options).alias("found")).select(id_col, "found.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

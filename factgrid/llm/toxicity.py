@@ -1,10 +1,12 @@
 """Toxicity scores from class-conditional Kneser-Ney word models.
 
-Two models, toxic and ordinary, count after how many different words a word
-occurs (its spread, not its frequency), so copies of a text add nothing. They back off to counts that both share: wholly for
-words whose counts don't stand out, by a discount for the others. A rare word
-therefore scores alike under both, and only words that one class uses clearly
-more often tell them apart.
+Two models, toxic and ordinary, give a word's probability after the word before
+it. Both count contexts instead of uses: after how many different words a word or
+pair occurs, so copies of a text add nothing. Three levels back off to each other:
+pairs to their second word, and words to counts that both classes share. At each
+level a discount is taken off what sets a class apart from the level below. A rare
+expression therefore scores alike under both models, and a phrase of ordinary
+words can tell as much as a word that only one class uses.
 A text's score comes from the difference of its log-likelihoods per word.
 """
 
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factgrid.llm.labelled import held_out, label_sample
@@ -22,65 +24,96 @@ from factgrid.llm.text import slices, word_hashes, words_text
 from factgrid.sources.tables import read_table
 
 SAMPLE_TEXTS = 40_000
-DISCOUNT = 0.75
 MARGINS = (2.0, 4.0, 7.0, 12.0)
 WINDOW = 200
-LEAST_RATIO = np.log(3.0)  # below this a word says more about topic or language than about toxicity
 PRIOR_WORDS = 40
+TOPIC = np.log(1.5)  # how much a text's topic or language may move the ratio of a word
+LEAST_CONTEXTS = 4  # pairs with fewer can't stand apart from their word
 
 
-def _word_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word with the word before it, once per slice, fold and class (`group`: twice the fold plus the label)."""
+def _expressions(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's number, the key of it after the word before, and the number of the word two places before.
+
+    Numbers take 32 bits and are 0 before a text's first word, so that a key holds two of them.
+    """
+    number = (words >> np.uint64(32)) | np.uint64(1)
+    first = bounds[:-1][np.diff(bounds) > 0]
+    before = np.concatenate([number[:0], [np.uint64(0)], number[:-1]])[: len(number)]
+    before[first] = 0
+    earlier = np.concatenate([number[:0], [np.uint64(0)], before[:-1]])[: len(number)]
+    earlier[first] = 0
+    return number, before << np.uint64(32) | number, earlier
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word and pair with the word before it, once per slice, fold and class (`group`: twice the fold plus the label)."""
     for batch in batches:
         for part in slices(batch, "words"):
             words, bounds = word_hashes(part.column("words"))
-            before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[: len(words)]
-            before[bounds[:-1][bounds[:-1] < len(words)]] = 0
+            number, pair, earlier = _expressions(words, bounds)
             group = np.repeat(np.asarray(part.column("fold")) * 2 + np.asarray(part.column("label")), np.diff(bounds))
-            order = np.lexsort((group, before, words))
-            words, before, group = words[order], before[order], group[order]
-            first = np.ones(len(words), bool)
-            first[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1]) | (group[1:] != group[:-1])
-            columns = [words[first].view(np.int64), before[first].view(np.int64), group[first].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "before", "group"])
+            inner = pair != number
+            keys, before = np.concatenate([number, pair[inner]]), np.concatenate([pair >> np.uint64(32), earlier[inner]])
+            context = before << np.uint64(2) | np.concatenate([group, group[inner]]).astype(np.uint64)
+            order = np.lexsort((context, keys))
+            keys, context = keys[order], context[order]
+            first = np.ones(len(keys), bool)
+            first[1:] = (keys[1:] != keys[:-1]) | (context[1:] != context[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(x[first].view(np.int64)) for x in (keys, context)], ["key", "context"])
 
 
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, margin: float) -> np.ndarray:
-    """log P(word | toxic) - log P(word | ordinary) for spreads under both classes.
+def set_apart(ordinary: np.ndarray, toxic: np.ndarray, expected: np.ndarray | float, margin: float) -> np.ndarray:
+    """The toxic share of each count, drawn towards the `expected` share by `margin` standard deviations.
 
-    Each class takes the discount off its count and gets it back from the shared
-    counts, in proportion to its size. Where neither count stands out from the
-    shared one by `margin` standard deviations, both classes use the shared
-    count alone and the ratio is 0.
+    Counts that differ less than that keep the expected share itself.
     """
     both = ordinary + toxic
-    size = np.array([ordinary.sum(), toxic.sum()]) + 1.0
-    share = size / size.sum()
-    own = [np.maximum(c - DISCOUNT, 0) / s + DISCOUNT * np.minimum(both, 1) for c, s in zip((ordinary, toxic), share)]
-    apart = np.abs(toxic - both * share[1]) > margin * np.sqrt(both * share[0] * share[1] + 0.25)
-    return np.where(apart, np.log(np.maximum(own[1], 1e-9) / np.maximum(own[0], 1e-9)), 0.0)
+    apart = toxic - both * expected
+    left = np.sign(apart) * np.maximum(np.abs(apart) - margin * np.sqrt(both * expected * (1 - expected) + 0.25), 0)
+    return np.clip(expected + left / np.maximum(both, 1), 1e-4, 1 - 1e-4)
+
 
+class Models:
+    """Log ratios of words and pairs between the two models; measures texts. Small enough to travel with each task.
 
-class Lexicon:
-    """Words with their log ratios; measures texts. Small enough to travel with each task."""
+    `keys` ascend: words first, then pairs, whose lower half is the key of their second word.
+    """
 
-    def __init__(self, words: np.ndarray, ratios: np.ndarray):
-        told = np.abs(ratios) > LEAST_RATIO
-        order = np.argsort(words[told])
-        self.words, self.ratios = words[told][order], ratios[told][order].astype(np.float32)
+    def __init__(self, keys: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, margin: float):
+        n = int(np.searchsorted(keys, np.uint64(1 << 32)))
+        size = np.array([ordinary[:n].sum(), toxic[:n].sum()]) + 1.0
+        base = size[1] / size.sum()
+        word = set_apart(ordinary[:n], toxic[:n], base, margin)
+        expected = np.full(len(keys) - n, base)
+        if n:
+            own = keys[n:] & np.uint64(0xFFFFFFFF)
+            at = np.minimum(np.searchsorted(keys[:n], own), n - 1)
+            expected = np.where(keys[at] == own, word[at], base)
+        share = np.concatenate([word, set_apart(ordinary[n:], toxic[n:], expected, margin)])
+        told = share != np.concatenate([np.full(n, base), expected])
+        # A class's probability is its part of the count over its size, so the base share gives a ratio of 1.
+        ratio = np.log(share / (1 - share)) - np.log(base / (1 - base))
+        self.keys, self.ratios = keys[told], (np.sign(ratio) * np.maximum(np.abs(ratio) - TOPIC, 0))[told].astype(np.float32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Position of each key, or -1."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
 
     def measure(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Mean log ratio per word of each text.
+        """Difference of the models' log-likelihoods per word of each text.
 
-        A word counts once in each window of 200 words, so that a repeated line
+        An expression counts once in each window of 200 words, so that a repeated line
         or word weighs no more than its first use there.
         """
         n = np.diff(bounds)
         out = np.zeros(len(n))
-        if not len(self.words) or not len(words):
+        if not len(self.keys) or not len(words):
             return out
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        hit = np.flatnonzero(self.words[at] == words)
+        number, pair, _ = _expressions(words, bounds)
+        at = self.find(pair)
+        at = np.where(at < 0, self.find(number), at)
+        hit = np.flatnonzero(at >= 0)
         text = np.searchsorted(bounds, hit, side="right") - 1
         window = (hit - bounds[text]) // WINDOW
         cells = _distinct(text, window, at[hit])
@@ -109,10 +142,10 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(w[0] / scale), float(w[1]), float(loss)
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, sample: int) -> tuple[Lexicon, float, float]:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, sample: int) -> tuple[Models, float, float]:
     """Learn from at most about `sample` labelled texts outside the held-out quarter.
 
-    Each half of the sample is measured with the words of the other half. Those
+    Each half of the sample is measured with the models of the other half. Those
     measures choose the margin and fit the curve that turns one into a score.
     """
     chosen = label_sample(labels, id_col, F.col(label_col).cast("int"), sample).where("label in (0, 1)")
@@ -122,15 +155,18 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
         .join(F.broadcast(chosen), "id")  # bounded by `sample`
         .select(words_text(F.col("text")).alias("words"), "label", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("fold"))
     )
+    groups = {c: F.count_if(F.col("context").bitwiseAND(3) == i) for i, c in enumerate(("o0", "t0", "o1", "t1"))}
     counted = (
-        texts.mapInArrow(_word_contexts, "word long, before long, group int").distinct()
-        .groupBy("word").agg(*[F.count_if(F.col("group") == i).alias(c) for i, c in enumerate(("o0", "t0", "o1", "t1"))])
-        .where("o0 + t0 + o1 + t1 > 1")
+        texts.mapInArrow(_contexts, "key long, context long").distinct()
+        .groupBy("key").agg(*[n.alias(c) for c, n in groups.items()])
+        .where(f"o0 + t0 + o1 + t1 >= if(key between 0 and 4294967295, 2, {LEAST_CONTEXTS})")
         .toArrow()
     )
-    words = counted["word"].to_numpy().view(np.uint64)
-    o0, t0, o1, t1 = (counted[c].to_numpy().astype(float) for c in ("o0", "t0", "o1", "t1"))
-    trials = [(Lexicon(words, log_ratios(o1, t1, m)), Lexicon(words, log_ratios(o0, t0, m))) for m in MARGINS]
+    keys = counted["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    o0, t0, o1, t1 = (counted[c].to_numpy()[order].astype(float) for c in groups)
+    trials = [(Models(keys, o1, t1, m), Models(keys, o0, t0, m)) for m in MARGINS]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,38 +178,40 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
 
     seen = texts.mapInArrow(measure, "label int, " + ", ".join(f"m{i} double" for i in range(len(trials)))).toArrow()
     if not seen.num_rows:
-        return Lexicon(words, np.zeros(len(words))), 0.0, -3.0
+        return Models(keys, o0, t0, MARGINS[0]), 0.0, -3.0
     y = seen["label"].to_numpy()
     share = np.bincount(y, minlength=2)
     weight = np.array([rate.get(k, 0) / max(1, share[k]) for k in (0, 1)])[y]
     curves = [_logistic(seen[f"m{i}"].to_numpy(), y, weight) for i in range(len(trials))]
     best = min(range(len(trials)), key=lambda i: curves[i][2])
-    return Lexicon(words, log_ratios(o0 + o1, t0 + t1, MARGINS[best])), curves[best][0], curves[best][1]
+    return Models(keys, o0 + o1, t0 + t1, MARGINS[best]), curves[best][0], curves[best][1]
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE_TEXTS,
-    key_col: str | None = None,
-) -> DataFrame:
-    """Score every whole text: `id_col` and `score`, the chance (0 to 1) that its label would be 1.
+def toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE_TEXTS
+) -> Column:
+    """The chance (0 to 1) that a text's label would be 1, as a column for any frame with `text_col`.
 
     Labels are read only for fitting, and never from the held-out quarter. Null
     texts and texts without words get the score of a text that tells nothing.
-    Without usable labels every text gets the same low score. Repeated rows stay.
-    With `key_col`, that column is returned in place of `id_col`.
+    Without usable labels every text gets the same low score.
     """
-    key = key_col or id_col
-    lexicon, slope, offset = fit(docs, labels, id_col, text_col, label_col, sample)
-    kept = docs.sparkSession.sparkContext.broadcast(lexicon)
+    models, slope, offset = fit(docs, labels, id_col, text_col, label_col, sample)
+    kept = docs.sparkSession.sparkContext.broadcast(models)
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in batches:
+            parts = slices(pa.RecordBatch.from_arrays([words], ["words"]), "words")
+            told = np.concatenate([np.zeros(0), *(kept.value.measure(*word_hashes(part.column("words"))) for part in parts)])
+            yield pa.array(1 / (1 + np.exp(-np.clip(slope * told + offset, -30, 30))))
+
+    return score(words_text(F.col(text_col)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "words"):
-                told = kept.value.measure(*word_hashes(part.column("words")))
-                yield pa.RecordBatch.from_arrays([part.column(key), pa.array(1 / (1 + np.exp(-np.clip(slope * told + offset, -30, 30))))], [key, "score"])
 
-    source = docs.select(key, words_text(F.col(text_col)).alias("words"))
-    return source.mapInArrow(score, f"`{key}` {docs.schema[key].dataType.simpleString()}, score double")
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Score every whole text: `id_col` and `score` by `toxicity`, which takes the same options. Repeated rows stay."""
+    return docs.select(id_col, toxicity(docs, labels, id_col, text_col, **options).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
