@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factgrid.llm.jaccard_join import jaccard_join
-from factgrid.llm.language import UNKNOWN, identify_languages
+from factgrid.llm.language import language
 from factgrid.llm.packing import default_tokenizer, pack_documents
 from factgrid.llm.secrets import redact_secrets
-from factgrid.llm.toxicity import score_toxicity
+from factgrid.llm.toxicity import toxicity
 from factgrid.sinks.partitioned import stage_table
 from factgrid.sources.tables import read_table
 
@@ -25,22 +25,14 @@ def _unused(docs: DataFrame, name: str) -> str:
     return name if name not in docs.columns else _unused(docs, f"{name}_")
 
 
-def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Documents with each whole row in one more column, so that decisions can travel with it: ids can be null or repeat."""
-    row = _unused(docs, "row")
-    return docs.withColumn(row, F.struct(*docs.columns)), row
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that score below the toxicity threshold."""
-    rows, row = _with_row(docs)
-    return score_toxicity(rows, read_table(spark, folder, "labels"), key_col=row).where(F.col("score") < TOXIC).select(f"{row}.*")
+    return docs.where(toxicity(docs, read_table(spark, folder, "labels")) < TOXIC)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in which a language can be told; null texts, texts without letters and unknown scripts go."""
-    rows, row = _with_row(docs)
-    return identify_languages(rows, key_col=row).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select(f"{row}.*")
+    """Keep documents in which a language can be told; null texts, texts without letters and unknown scripts score 0 and go."""
+    return docs.where(language(docs)["score"] > 0)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
