@@ -74,22 +74,14 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 @contextmanager
-def staged_table(df: DataFrame, name: str = "stage", keep_failed: bool = False) -> Iterator[DataFrame]:
-    """Like `stage_table`, for a copy that is needed only within a `with` block; its files go at the end.
-
-    With `keep_failed` they stay if the block fails, for when they may be the
-    only whole copy of the rows.
-    """
-    spark = df.sparkSession
-    path = new_table_path(spark, f"_{name}")
-    done = False
+def staged_table(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """Like `stage_table`, for a copy that is needed only within a `with` block; its files go at the end."""
+    path = new_table_path(df.sparkSession, f"_{name}")
     try:
         df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
-        done = True
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
-        if done or not keep_failed:
-            remove_folder(spark, path)
+        remove_folder(df.sparkSession, path)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

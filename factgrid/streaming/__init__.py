@@ -1,6 +1,7 @@
 """Structured Streaming versions of the incremental jobs."""
 
 from factgrid.streaming.jobs import (
+    read_quarantine,
     stream_apply_changes,
     stream_daily_units,
     stream_landing_quarantine,
@@ -10,6 +11,7 @@ from factgrid.streaming.jobs import (
 )
 
 __all__ = [
+    "read_quarantine",
     "stream_apply_changes",
     "stream_daily_units",
     "stream_landing_quarantine",

@@ -2,12 +2,12 @@
 
 Each job runs a Structured Streaming query with `availableNow`, so it
 processes everything present and stops; run again later it resumes from its
-checkpoint. Results are appended batch by batch (see `factgrid.sinks.batch_log`)
-or merged into partitioned Parquet tables (see `factgrid.streaming.merge`).
+checkpoint. Most results are appended batch by batch (see `factgrid.sinks.batch_log`).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,7 +24,7 @@ from factgrid.sinks.batch_log import BatchLog
 from factgrid.sinks.partitioned import create_table, new_table_path, read_partitioned
 from factgrid.sources.schemas import TYPED_LANDING_SCHEMA
 from factgrid.sources.tables import read_table
-from factgrid.streaming.merge import merge_partitions, source_stream
+from factgrid.streaming.source import source_stream
 
 UNITS_SCHEMA = StructType(
     [StructField("sku_id", StringType()), StructField("date_id", DateType()), StructField("sales", LongType())]
@@ -42,7 +42,6 @@ QUARANTINE_SCHEMA = StructType(
         StructField("orderdate_utc", StringType()),
         StructField("insert_timestamp_utc", StringType()),
         StructField("failed", ArrayType(StringType())),
-        StructField("delivery_day", DateType()),
     ]
 )
 DAY_HOUR_LATE = 24 * 3_600_000_000
@@ -148,29 +147,38 @@ def stream_restate_days(
 
 
 def stream_landing_quarantine(
-    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, base: str | None = None, files_per_trigger: int | None = None, fold_every: int = 50
 ) -> DataFrame:
     """Validate landing rows as they arrive: typed rows and quarantined rows, each line once.
 
-    Both tables are partitioned by the delivery day in the file path; a batch
-    merges its lines into the delivery days it touched, so a re-delivered file
-    leaves one copy of each line.
+    Each batch appends its lines to both tables, and reading drops the copies that
+    re-delivered files bring. Returns the typed table; `read_quarantine` reads the other.
     """
     base = base or new_table_path(spark, "stream_landing")
-    typed_path, quarantine_path = f"{base}/typed", f"{base}/quarantine"
-    typed_schema = StructType(TYPED_LANDING_SCHEMA.fields + [StructField("delivery_day", DateType())])
+    typed, quarantine = _landing_log(spark, f"{base}/typed", TYPED_LANDING_SCHEMA, fold_every), _quarantine(spark, base, fold_every)
     raw = source_stream(spark, folder, "sales_landing", files_per_trigger)
 
-    def validate(batch: DataFrame, _id: int) -> None:
-        checked = landing_ops.with_failures(landing_ops.landing_lines(batch))
-        typed = landing_ops.typed_rows(checked).withColumn("delivery_day", landing_ops.delivery_day())
-        bad = landing_ops.quarantined_rows(checked).withColumn("delivery_day", landing_ops.delivery_day())
-        keys = ["source_file", "line_no"]
-        merge_partitions(typed, typed_path, typed_schema, keys, "delivery_day")
-        merge_partitions(bad, quarantine_path, QUARANTINE_SCHEMA, keys, "delivery_day")
+    def validate(batch: DataFrame, number: int) -> None:
+        checked = landing_ops.with_failures(landing_ops.landing_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        typed.append(landing_ops.typed_rows(checked), number)
+        quarantine.append(landing_ops.quarantined_rows(checked), number)
+        checked.unpersist()
 
     _run(raw.writeStream.foreachBatch(validate), f"{base}/_checkpoint")
-    return read_partitioned(spark, typed_path, typed_schema).drop("delivery_day")
+    return typed.read(spark)
+
+
+def _landing_log(spark: SparkSession, path: str, schema: StructType, fold_every: int) -> BatchLog:
+    return BatchLog(spark, path, schema, landing_ops.landing_lines, fold_every)
+
+
+def _quarantine(spark: SparkSession, base: str, fold_every: int) -> BatchLog:
+    return _landing_log(spark, f"{base}/quarantine", QUARANTINE_SCHEMA, fold_every)
+
+
+def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The landing lines that `stream_landing_quarantine` kept back under `base`, with the columns they fail on."""
+    return _quarantine(spark, base, 50).read(spark)
 
 
 def stream_watermarked_units(

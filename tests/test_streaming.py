@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 from tests.frames import sorted_rows
 
 from factgrid.plans.changes import apply_sales_changes
-from factgrid.plans.landing import ingest_sales_landing
+from factgrid.plans.landing import ingest_sales_landing, quarantine_landing_rows
 from factgrid.plans.reports import late_arrival_report
 from factgrid.plans.revenue import daily_revenue, daily_units
 from factgrid.streaming import (
+    read_quarantine,
     stream_apply_changes,
     stream_daily_units,
     stream_landing_quarantine,
@@ -146,6 +147,7 @@ def test_landing_stream_writes_each_line_once(spark, small_dir, scratch):
     out = stream_landing_quarantine(spark, data, base=os.path.join(scratch, "job"), files_per_trigger=1)
     expected = ingest_sales_landing(spark, small_dir, target=os.path.join(scratch, "batch"))
     assert rows(out) == rows(expected)
+    assert rows(read_quarantine(spark, os.path.join(scratch, "job"))) == rows(quarantine_landing_rows(spark, small_dir))
 
 
 def test_late_arrival_counts_stream(spark, small_dir, scratch):
