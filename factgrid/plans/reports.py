@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factgrid.functions.time import DayWindow, utc_day
@@ -62,29 +62,27 @@ def orphan_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per order day: rows, distinct rows, order lines, all units and latest-load units."""
-    sales = read_table(spark, folder, "sales_bv").where(F.col("order_ts").isNotNull())
-    cols = ["sku_id", "order_id", "sales", "order_ts", "insert_timestamp_utc"]
-    distinct_rows = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    per_day = distinct_rows.groupBy(utc_day("order_ts").alias("date_id")).agg(
+    """Per order day: rows, distinct rows, order lines, all units and latest-load units.
+
+    Repeats are counted first, so that a line's few distinct loads are compared in
+    one more shuffle by line, and days are summed from there.
+    """
+    loads = read_table(spark, folder, "sales_bv").groupBy("order_id", "sku_id", "sales", "order_ts", "insert_timestamp_utc").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    line = Window.partitionBy("order_id", "sku_id")
+    load = F.struct("insert_timestamp_utc", "sales", "order_ts")
+    # Within a line and day, the first load stands for the line.
+    first_of_day = Window.partitionBy("order_id", "sku_id", "date_id").orderBy(load)
+    ranked = loads.select("*", utc_day("order_ts").alias("date_id"), load.eqNullSafe(F.max(load).over(line)).alias("latest"))
+    ranked = ranked.where(F.col("order_ts").isNotNull()).withColumn("place", F.row_number().over(first_of_day))
+    units = _positive("sales")
+    return ranked.groupBy("date_id").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct(F.struct("order_id", "sku_id")).alias("lines"),
-        F.sum(F.when(F.col("sales") > 0, F.col("sales") * F.col("n")).otherwise(0)).alias("units_all"),
-    )
-    latest = latest_sales_lines(read_table(spark, folder, "sales_bv"))
-    latest_units = (
-        latest.where(F.col("order_ts").isNotNull() & (F.col("sales") > 0))
-        .groupBy(utc_day("order_ts").alias("date_id"))
-        .agg(F.sum("sales").alias("units_latest"))
-    )
-    return per_day.join(latest_units, "date_id", "left").select(
-        "date_id",
-        "rows",
-        "distinct_rows",
-        "lines",
-        F.col("units_all").cast("long").alias("units_all"),
-        F.coalesce(F.col("units_latest"), F.lit(0)).cast("long").alias("units_latest"),
+        F.count_if(F.col("place") == 1).alias("lines"),
+        F.sum(units * F.col("n")).cast("long").alias("units_all"),
+        F.sum(F.when(F.col("latest"), units).otherwise(0)).cast("long").alias("units_latest"),
     )
 
 
