@@ -1,8 +1,8 @@
 """Secret scan: known key patterns, and strings that pass randomness tests.
 
 Known kinds are found by pattern. Other runs of key characters get a battery of
-randomness tests in the alphabet that their characters suggest (hex, base32 or
-base64). All of it is built-in Spark functions.
+randomness tests in the alphabet that their characters suggest (hex, base32,
+base64 or its URL-safe form). All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -18,16 +18,25 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
-# A candidate needs a digit: long words have none.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
-# name, alphabet, pattern of the whole string
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
+# Issuers put short names before their keys, which are tested without them.
+PREFIX = r"^(?:[A-Za-z0-9]{1,8}[_-]){1,3}(?=[A-Za-z0-9]{20,}$)"
+# name, alphabet, pattern of the whole string, how often ordinary strings of the kind change between
+# lower case, upper case, digits and signs, and the share of their characters that the alphabet has
 ENCODINGS = (
-    ("hex", "0123456789abcdef", r"^(?:[0-9a-f]+|[0-9A-F]+)$"),
-    ("base32", "abcdefghijklmnopqrstuvwxyz234567", r"^[A-Z2-7]+$"),
-    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", r"^[A-Za-z0-9+/]+$"),
+    ("hex", "0123456789abcdef", r"^(?=.*[0-9])(?=.*[A-Fa-f])(?:[0-9a-f]+|[0-9A-F]+)$", 0.3, 0.4),
+    ("base32", "abcdefghijklmnopqrstuvwxyz234567", r"^(?=.*[2-7])[A-Z2-7]+$", 0.1, 1.0),
+    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", r"^(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$", 0.35, 1.0),
+    ("base64url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", r"^(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$", 0.36, 1.0),
 )
 # Chance that two characters of ordinary text are equal, and that three are.
 SAME_TWO, SAME_THREE = 0.065, 0.0058
+BLOCK = 128
+
+
+def _once(value: Column, f) -> Column:
+    """`f` of a value that is computed once, however often `f` uses it."""
+    return F.element_at(F.transform(F.array(value), f), 1)
 
 
 def _spans(text: Column, pattern: str, kind: int) -> Column:
@@ -39,16 +48,25 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     else:
         width, keep = F.length, lambda x: F.lit(True)
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    empty = F.array().cast("array<struct<start:int,end:int,kind:int,keep:boolean>>")
-
-    def step(seen: Column, x: Column) -> Column:
-        start = seen["at"] + x["gap"]
-        end = start + width(x["hit"])
-        one = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), keep(x["hit"]).alias("keep"))
-        return F.struct(end.alias("at"), F.concat(seen["all"], F.array(one)).alias("all"))
-
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("hit")))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("all")), step, lambda s: s["all"])
+    sizes = F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), width(m).alias("width"), keep(m).alias("keep")))
+    matches = F.filter(sizes, lambda x: x["width"].isNotNull())  # the text after the last match has none
+
+    def walk(block: Column, start: Column) -> Column:
+        def step(seen: Column, x: Column) -> Column:
+            begin = seen["at"] + x["gap"]
+            end = begin + x["width"]
+            one = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["keep"].alias("keep"))
+            return F.struct(end.alias("at"), F.concat(seen["all"], F.array(one)).alias("all"))
+
+        empty = F.array().cast("array<struct<start:int,end:int,kind:int,keep:boolean>>")
+        return F.aggregate(block, F.struct(start.alias("at"), empty.alias("all")), step, lambda s: s["all"])
+
+    # Each step copies what was gathered before, so matches are walked in short blocks that know where they start.
+    total = lambda xs, f: F.aggregate(xs, F.lit(0), lambda s, x: s + f(x))
+    cut = lambda all_: F.transform(F.sequence(F.lit(0), F.size(all_), F.lit(BLOCK)), lambda i: F.slice(all_, i + 1, BLOCK))
+    joined = lambda blocks, sizes: F.flatten(F.transform(blocks, lambda block, i: walk(block, total(F.slice(sizes, 1, i), lambda x: x))))
+    lengths = lambda blocks: F.transform(blocks, lambda block: total(block, lambda x: x["gap"] + x["width"]))
+    walked = _once(matches, lambda all_: _once(cut(all_), lambda blocks: _once(lengths(blocks), lambda sizes: joined(blocks, sizes))))
     kept = F.transform(F.filter(walked, lambda s: s["keep"]), lambda s: s.dropFields("keep"))
     return F.when(text.rlike(pattern), kept).otherwise(F.array().cast("array<struct<start:int,end:int,kind:int>>"))
 
@@ -60,59 +78,66 @@ def _tail(z: Column) -> Column:
     return F.when(z >= 0, upper).otherwise(1 - upper)
 
 
-def _tested(token: Column) -> Column:
-    """Encoding, length, chance as ordinary text and outcome of the battery for one string."""
-    bare = F.regexp_replace(token, "=+$", "")
-    encoding = F.lit(None).cast("string")
-    for name, _, pattern in reversed(ENCODINGS):
-        encoding = F.when(bare.rlike(pattern), F.lit(name)).otherwise(encoding)
-    alphabet = F.element_at(F.create_map(*[F.lit(x) for n, a, _ in ENCODINGS for x in (n, a)]), encoding)
-    shown = F.when(encoding == "base64", bare).otherwise(F.lower(bare))
-    return F.struct(encoding.alias("encoding"), alphabet.alias("alphabet"), shown.alias("shown"))
+def _encoded(token: Column) -> Column:
+    """A string without prefix and padding, and what its inferred encoding expects; nulls if no alphabet fits."""
+    bare = F.regexp_replace(F.regexp_replace(token, "=+$", ""), PREFIX, "")
+    kinds = [
+        F.struct(F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"), F.lit(turns).alias("text_turns"), F.lit(within).alias("within"))
+        for name, alphabet, _, turns, within in ENCODINGS
+    ]
+    kind = F.coalesce(*[F.when(bare.rlike(e[2]), k) for e, k in zip(ENCODINGS, kinds)])
+    shown = F.when(kind["encoding"].startswith("base64"), bare).otherwise(F.lower(bare))
+    return F.struct(kind.alias("kind"), shown.alias("shown"), F.regexp_count(bare, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")).alias("stretches"))
 
 
 def randomness(token: Column) -> Column:
     """Test one string of key characters.
 
     Returns a struct: `encoding` (null if no alphabet fits), `n` characters,
-    `p_text` and `random`. `p_text` is the chance that ordinary text of this
-    length uses its alphabet so evenly (chi-squared statistic); longer strings
-    can reach smaller values. `random` tells whether uniformity, runs above and
-    below the alphabet's middle, and serial correlation all agree with random
-    data at a level of 0.001 for each string.
+    `p_text` and `random`. `p_text` is the chance that an ordinary string of this length and kind
+    looks as random in three tests, whose chances are multiplied by Fisher's method: how evenly it uses
+    its alphabet (chi-squared), how often it runs from one kind of character to another, and how little each
+    character depends on the one before. `random` tells whether the same three
+    statistics agree with random data at a level of 0.001 for each string.
     """
 
     def measure(t: Column) -> Column:
-        n = F.length(t["shown"]).cast("double")
-        k = F.length(t["alphabet"]).cast("double")
+        n, alphabet = F.length(t["shown"]).cast("double"), t["kind"]["alphabet"]
+        k = F.length(alphabet).cast("double")
         chars = F.filter(F.split(t["shown"], ""), lambda c: c != "")
-        codes = F.transform(chars, lambda c: F.instr(t["alphabet"], c).cast("double") - (k + 1) / 2)
+        codes = F.transform(chars, lambda c: F.instr(alphabet, c).cast("double") - (k + 1) / 2)
         squares = F.aggregate(chars, F.lit(0.0), lambda s, c: s + n - F.length(F.replace(t["shown"], c, F.lit(""))))
         pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         total = lambda xs, f: F.aggregate(xs, F.lit(0.0), lambda s, x: s + f(x))
         return F.struct(
-            t["encoding"].alias("encoding"), n.alias("n"), k.alias("k"), (k / n * squares - n).alias("chi"),
+            t["kind"].alias("kind"), n.alias("n"), k.alias("k"), (k / n * squares - n).alias("chi"), (t["stretches"] - 1.0).alias("changes"),
             total(codes, lambda x: x * x).alias("spread"),
             total(pairs, lambda p: p["a"] * p["b"]).alias("serial"),
             total(pairs, lambda p: ((p["a"] < 0) != (p["b"] < 0)).cast("double")).alias("turns"),
         )
 
     def judge(m: Column) -> Column:
-        n, k = m["n"], m["k"]
+        n, k, kind = m["n"], m["k"], m["kind"]
         text_mean = k + k * (n - 1) * SAME_TWO - n
         text_sd = k * F.sqrt(4 * (SAME_THREE - SAME_TWO**2) * n + 2 * F.lit(SAME_TWO))
         chi_z = (m["chi"] - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
         turn_z = (m["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial_z = m["serial"] / F.greatest(m["spread"], F.lit(1e-9)) * F.sqrt(n)
+        rate = kind["text_turns"]
+        # Characters next to each other are of one kind in ordinary strings, so their codes are alike.
+        chances = (
+            _tail((text_mean - m["chi"]) / text_sd) * F.pow(kind["within"], n),
+            _tail((m["changes"] - (n - 1) * rate) / F.sqrt((n - 1) * rate * (1 - rate))),
+            _tail(F.sqrt(n) * (1 - 2 * rate) - serial_z),
+        )
+        surprise = -sum(F.log(F.greatest(p, F.lit(1e-300))) for p in chances)
         return F.struct(
-            m["encoding"].alias("encoding"), n.cast("int").alias("n"),
-            _tail((text_mean - m["chi"]) / text_sd).alias("p_text"),
+            kind["encoding"].alias("encoding"), n.cast("int").alias("n"),
+            (F.exp(-surprise) * (1 + surprise + surprise * surprise / 2)).alias("p_text"),
             ((chi_z < 4.0) & (F.abs(turn_z) < 3.3) & (F.abs(serial_z) < 3.3)).alias("random"),
         )
 
-    # One-element arrays name an intermediate value once instead of repeating its expression.
-    once = lambda value, f: F.element_at(F.transform(F.array(value), f), 1)
-    return once(once(_tested(token), measure), judge)
+    return _once(_once(_encoded(token), measure), judge)
 
 
 def _candidates(text: Column) -> Column:
@@ -128,7 +153,7 @@ def _cutoffs(scanned: DataFrame, share: float) -> DataFrame:
     """Per encoding and length band, the largest `p_text` bin that keeps false discoveries under `share`.
 
     This is the step-up rule of Benjamini and Hochberg on binned values, so the
-    candidates are only counted: at most 61 bins for each of 3 x 8 strata.
+    candidates are only counted: at most 61 bins for each of 4 x 8 strata.
     """
     tests = scanned.select(F.explode("candidates.test").alias("t")).select(_stratum(F.col("t")).alias("stratum"), _bin(F.col("t")).alias("bin"))
     counted = tests.groupBy("stratum", "bin").agg(F.count("*").alias("n"))
@@ -157,7 +182,7 @@ def _scanned(docs: DataFrame, columns: list[str], text_col: str, false_share: fl
             _candidates(F.col("text")).alias("candidates"),
         )
     )
-    bounds = _cutoffs(scanned, false_share).collect()  # at most 24 rows
+    bounds = _cutoffs(scanned, false_share).collect()  # at most 32 rows
     cutoffs = F.create_map(*[F.lit(x) for r in bounds or [("", 999)] for x in r])
     fresh = lambda c: ~F.exists("known", lambda s: (s["start"] < c["span"]["end"]) & (c["span"]["start"] < s["end"]))
     passed = lambda c: c["test"]["random"] & (_bin(c["test"]) >= F.coalesce(F.try_element_at(cutoffs, _stratum(c["test"])), F.lit(999)))

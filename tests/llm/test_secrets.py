@@ -54,6 +54,32 @@ def test_random_strings_are_added_and_ordinary_ones_are_not(spark):
     assert all(not [s for s in found[len(keys) + j] if s[1] == 3] for j in range(len(words)))
 
 
+def test_keys_of_many_kinds_among_thousands_of_ordinary_strings(spark):
+    letters = string.ascii_letters + string.digits
+    kinds = {
+        "upper-case hex": ("", "0123456789ABCDEF", 32), "base32": ("", string.ascii_uppercase + "234567", 32), "base64": ("", letters + "+/", 40),
+        "URL-safe": ("", letters + "-_", 40), "prefixed": ("ghq_", letters, 36), "two prefixes": ("sk-live-", letters, 40), "letters": ("", string.ascii_letters, 48),
+    }
+    keys = [(kind, prefix + token(f"{kind}{i}", alphabet, n)) for kind, (prefix, alphabet, n) in kinds.items() for i in range(30)]
+    pick = random.Random(9)
+    words = "internationalization getting started with large tables documentation release notes version index page article reference".split()
+    ordinary = []
+    for i in range(6000):
+        w = pick.choices(words, k=pick.randint(4, 7))
+        ordinary.append(["/".join(w) + str(i), "-".join(w), "_".join(w).upper() + str(i), "".join(x.title() for x in w), "".join(w), f"{i:030d}"][i % 6])
+    found = scan(spark, [f"say {k} now" for _, k in keys] + ordinary)
+    for kind in kinds:
+        hits = [found[i] == [(4, 3, 4 + len(k))] for i, (of, k) in enumerate(keys) if of == kind]
+        assert sum(hits) >= 26, kind
+    wrong = [t for i, t in enumerate(ordinary) if [s for s in found[len(keys) + i] if s[1] == 3]]
+    assert len(wrong) <= 6, wrong[:10]
+
+
+def test_a_text_with_very_many_secrets(spark):
+    found = scan(spark, ["token=abcdef1 " * 40_000])
+    assert len(found[0]) == 40_000 and found[0][-1] == (14 * 39_999, 0, 14 * 40_000 - 1)
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "token=abcdef1 end", "a"), (2, None, "b"), (3, "clean", None)], "doc_id long, text string, _spans2 string")
     rows = {r.doc_id: r for r in redact_secrets(docs).collect()}
