@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,41 @@ def test_top_k_of_few_and_no_vectors(spark):
     assert top_k(df.limit(0), F.lit(True)).collect() == []
 
 
+def all_pairs(vectors, is_query, k):
+    return {
+        q: [(i, -s) for s, i in sorted((-sum(a * b for a, b in zip(x, y)), i) for i, y in vectors.items() if i != q)[:k]]
+        for q, x in vectors.items() if is_query(q)
+    }
+
+
+def neighbours(df, k):
+    found = {}
+    for r in top_k(df, F.col("vec_id") % 10 == 0, k).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    return found
+
+
+def test_clustered_vectors_reach_few_groups(spark, monkeypatch):
+    """Vectors of equal length in tight, distant clusters: most matter to one group only."""
+    pick = random.Random(12)
+    centres = [[1000 if i == j else 0 for j in range(8)] for i in range(8)]
+    vectors = {i: [c + pick.randint(-3, 3) for c in centres[i % 8]] for i in range(800)}
+    made = []
+    monkeypatch.setattr(nearest, "_groups", lambda *a, groups=nearest._groups: made.append((a[1], groups(*a))) or made[-1][1])
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<int>")
+    assert neighbours(df, 5) == all_pairs(vectors, lambda q: q % 10 == 0, 5)
+    space, groups = made[0]
+    copies = groups.in_reach(space.distances(np.array(list(vectors.values()), float))).sum()
+    assert copies < 0.5 * len(vectors) * len(groups.blocks)
+
+
+def test_large_components_score_exactly(spark):
+    pick = random.Random(13)
+    vectors = {i: [pick.randint(-2**30, 2**30) for _ in range(3)] for i in range(60)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+    assert neighbours(df, 4) == all_pairs(vectors, lambda q: q % 10 == 0, 4)
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     pick, rows = random.Random(7), []
     for i in range(60):
