@@ -72,6 +72,8 @@ class Vocabulary:
         self.ids = np.array([words[n] for n in by_score])  # by rank
         self.rank = rank
         self.width = max(len(n.replace(SPACE, " ").encode()) for n in by_score)
+        # Characters that stand side by side in some piece. No merge ever joins others.
+        self.beside = np.array(sorted({ord(a) << 32 | ord(b) for n in by_score for a, b in zip(n.replace(SPACE, " "), n.replace(SPACE, " ")[1:])}))
         # Pieces that merging really makes, in byte order, for the search.
         whole = [k for k, n in enumerate(by_score) if len(n) == 1 or merge(n, rank) == [n]]
         self.whole = np.array(sorted(whole, key=lambda k: by_score[k].replace(SPACE, " ").encode()))
@@ -115,8 +117,14 @@ class Vocabulary:
         return ok
 
     def solve(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of words that fill `data`, each starting with its only space, and each word's bounds."""
+        """Piece ids of words that fill `data`, each starting with its only space, and each word's bounds.
+
+        Words are cut where no piece can cross, so long stretches without spaces are solved side by side.
+        """
         n, width = len(data), self.width
+        chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+        apart = ~np.isin(chars[:-1] << 32 | chars[1:], self.beside)
+        words, starts = starts, np.union1d(starts, np.flatnonzero((data & 0xC0) != 0x80)[1:][apart])
         padded = np.concatenate([data, np.zeros(width, np.uint8)])
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[:n].copy().view(f"S{width}").ravel()
         order = np.argsort(suffixes)
@@ -163,7 +171,8 @@ class Vocabulary:
         many = np.where(piece == -1, end - begin, 1)
         inner = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         ids = np.where(np.repeat(piece, many) == -1, self.byte[data[np.repeat(begin, many) + inner]], self.ids[np.repeat(piece, many)])
-        return ids, np.append(0, np.cumsum(np.bincount(word, many, len(starts)).astype(np.int64)))
+        bounds = np.append(0, np.cumsum(np.bincount(word, many, len(starts)).astype(np.int64)))
+        return ids, bounds[np.append(np.searchsorted(starts, words), len(starts))]
 
     def joined_spaces(self, n: int) -> list[int]:
         """Ids of n spaces in a row that no word has taken."""

@@ -33,6 +33,14 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert found[i].restored
 
 
+def test_long_texts_without_spaces(spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 3000)]
+    texts = ["".join(PICK.choices(letters, k=100_000)), "".join(PICK.choices("abcDEF0189+/中é", k=100_000))]
+    found = {r.doc_id: r for r in encode_pieces(docs(spark, texts), default_model()).collect()}
+    assert all(found[i].restored and found[i].ids == library.encode(t) for i, t in enumerate(texts))
+
+
 def test_packing_keeps_every_id_in_order(spark):
     library = tokenizers.Tokenizer.from_file(default_tokenizer())
     rows = pack_documents(docs(spark), default_tokenizer(), length=64).collect()
