@@ -21,6 +21,7 @@ from factgrid.sources.tables import read_table
 SAMPLE_TEXTS = 20_000
 PROFILE = 300
 BINS = 1 << 16
+SLICE_BYTES = 1 << 18
 CELLS = 1 << 20  # most counts of texts by n-grams held at once
 UNKNOWN = "und"
 
@@ -48,11 +49,12 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        for part in slices(batch, "letters"):
+        for part in slices(batch, "letters", SLICE_BYTES):
             bins, owners = _grams(part.column("letters"))
-            labels = np.array(part.column("label").to_pylist(), object)
-            for label in set(labels):
-                totals[label] = totals.get(label, 0) + np.bincount(bins[labels[owners] == label], minlength=BINS)
+            labels = part.column("label").dictionary_encode()
+            of_gram = np.asarray(labels.indices, np.int32)[owners]
+            for i, label in enumerate(labels.dictionary.to_pylist()):
+                totals[label] = totals.get(label, 0) + np.bincount(bins[of_gram == i], minlength=BINS)
     for label, counts in totals.items():
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array([label] * len(some), pa.string()), pa.array(some, pa.int32()), pa.array(counts[some], pa.int64())], ["label", "gram", "n"])
@@ -121,7 +123,7 @@ def language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
         most = max(1, CELLS // max(1, profiles.value.places.shape[1]))
         for letters in batches:
             names, scores = [np.zeros(0, object)], [np.zeros(0)]
-            for rows in slices(pa.RecordBatch.from_arrays([letters], ["letters"]), "letters", 1 << 19):
+            for rows in slices(pa.RecordBatch.from_arrays([letters], ["letters"]), "letters", SLICE_BYTES):
                 for i in range(0, rows.num_rows, most):
                     found = profiles.value.identify(rows.column("letters").slice(i, most))
                     names.append(found[0])

@@ -26,6 +26,7 @@ from factgrid.sources.tables import read_table
 SAMPLE_TEXTS = 40_000
 MARGINS = (2.0, 4.0, 7.0, 12.0)
 WINDOW = 200
+SLICE_BYTES = 1 << 19
 PRIOR_WORDS = 40
 TOPIC = np.log(1.5)  # how much a text's topic or language may move the ratio of a word
 LEAST_CONTEXTS = 4  # pairs with fewer can't stand apart from their word
@@ -48,7 +49,7 @@ def _expressions(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word and pair with the word before it, once per slice, fold and class (`group`: twice the fold plus the label)."""
     for batch in batches:
-        for part in slices(batch, "words"):
+        for part in slices(batch, "words", SLICE_BYTES):
             words, bounds = word_hashes(part.column("words"))
             number, pair, earlier = _expressions(words, bounds)
             group = np.repeat(np.asarray(part.column("fold")) * 2 + np.asarray(part.column("label")), np.diff(bounds))
@@ -170,7 +171,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "words"):
+            for part in slices(batch, "words", SLICE_BYTES):
                 hashes = word_hashes(part.column("words"))
                 fold = np.asarray(part.column("fold"))
                 both = [np.where(fold == 0, a.measure(*hashes), b.measure(*hashes)) for a, b in trials]
@@ -202,7 +203,7 @@ def toxicity(
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in batches:
-            parts = slices(pa.RecordBatch.from_arrays([words], ["words"]), "words")
+            parts = slices(pa.RecordBatch.from_arrays([words], ["words"]), "words", SLICE_BYTES)
             told = np.concatenate([np.zeros(0), *(kept.value.measure(*word_hashes(part.column("words"))) for part in parts)])
             yield pa.array(1 / (1 + np.exp(-np.clip(slope * told + offset, -30, 30))))
 
