@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from factgrid.sinks.partitioned import create_table, remove_folder, replace_partitions
+from factgrid.sinks.partitioned import adaptive_execution, create_table, remove_folder, replace_partitions
 
 FOLDED_SCHEMA = StructType([StructField("upto", LongType())])
 
@@ -65,7 +65,9 @@ class BatchLog:
         return self.combine(later.unionByName(stored["upto"].where(F.col("upto") == F.lit(upto)).drop("upto")))
 
     def _write(self, rows: DataFrame, part: str, number: int) -> None:
-        replace_partitions(rows.withColumn(part, F.lit(number).cast("long")), f"{self.path}/{part}", (part,), grouped=True)
+        numbered = rows.withColumn(part, F.lit(number).cast("long"))
+        with adaptive_execution(rows.sparkSession):  # a small batch then becomes few files
+            replace_partitions(numbered, f"{self.path}/{part}", (part,), grouped=True)
         self.made.append(f"{self.path}/{part}/{part}={number}")
 
     def _write_base(self, rows: DataFrame, upto: int) -> None:

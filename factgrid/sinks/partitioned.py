@@ -90,6 +90,18 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Run a block with adaptive execution, which Spark turns off in the sessions of streams."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def group_rows(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together, so that a few tasks write it.
 

@@ -21,7 +21,7 @@ from factgrid.operators.timegrid import densify
 from factgrid.plans.common import fact_columns, products_of
 from factgrid.plans.publish import publish
 from factgrid.sinks.batch_log import BatchLog
-from factgrid.sinks.partitioned import create_table, new_table_path, read_partitioned
+from factgrid.sinks.partitioned import adaptive_execution, create_table, new_table_path, read_partitioned
 from factgrid.sources.schemas import TYPED_LANDING_SCHEMA
 from factgrid.sources.tables import read_table
 from factgrid.streaming.source import source_stream
@@ -139,7 +139,8 @@ def stream_restate_days(
         if days.n_days:
             session = batch.sparkSession
             units = log.read(session).where(days.contains("date_id"))
-            publish(fact_columns(densify(products_of(session, folder), days, units=units)), fact_path, days)
+            with adaptive_execution(session):
+                publish(fact_columns(densify(products_of(session, folder), days, units=units)), fact_path, days)
 
     create_table(spark, fact_path)
     _run(sales.where(window.ts_filter("order_ts")).writeStream.foreachBatch(rebuild), f"{base}/_checkpoint")
