@@ -18,6 +18,12 @@ from factgrid.sinks.partitioned import stage_table
 from factgrid.sources.tables import read_table
 
 TOXIC = 0.3
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Hand fewer rows at once to Python than Spark does by default: whole documents are long, and batches take memory on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def _unused(docs: DataFrame, name: str) -> str:
@@ -27,11 +33,13 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that score below the toxicity threshold."""
+    _small_batches(spark)
     return docs.where(toxicity(docs, read_table(spark, folder, "labels")) < TOXIC)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in which a language can be told; null texts, texts without letters and unknown scripts score 0 and go."""
+    _small_batches(spark)
     return docs.where(language(docs)["score"] > 0)
 
 
@@ -40,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     The rows are numbered and written first, so that the numbers stay the same.
     """
+    _small_batches(spark)
     row = _unused(docs, "row")
     numbered = stage_table(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     classes = jaccard_join(numbered, row).select(row, "class_id").join(numbered.select(row, F.col("doc_id").alias("of")), row)
@@ -55,6 +64,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents and their places in training sequences."""
+    _small_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 
