@@ -39,9 +39,9 @@ def _expressions(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     """
     number = (words >> np.uint64(32)) | np.uint64(1)
     first = bounds[:-1][np.diff(bounds) > 0]
-    before = np.concatenate([number[:0], [np.uint64(0)], number[:-1]])[: len(number)]
+    before = np.roll(number, 1)
     before[first] = 0
-    earlier = np.concatenate([number[:0], [np.uint64(0)], before[:-1]])[: len(number)]
+    earlier = np.roll(before, 1)
     earlier[first] = 0
     return number, before << np.uint64(32) | number, earlier
 
