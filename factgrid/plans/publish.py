@@ -251,12 +251,11 @@ def restate_from_changes(
     log = BatchLog(spark, f"{base}/order_lines", change_ops.LINE_STATES_SCHEMA, change_ops.newest_states)
     log.start(lambda: change_ops.starting_states(read_table(spark, folder, "sales_bv")), spark)
     changes = stage_table(change_ops.newest_states(change_ops.changed_states(read_table(spark, folder, "sales_changes"))), "changes")
-    before = log.read(spark)
-    after = change_ops.newest_states(before.unionByName(changes))
-    days = _days_in(change_ops.days_of_states(before, changes).where(window.contains(F.col("date_id"))))
+    days = _days_in(change_ops.days_of_states(log.read(spark), changes).where(window.contains(F.col("date_id"))))
     create_table(spark, fact_path)
     if days.n_days:
-        publish(build_daily_revenue(products_of(spark, folder), after.where("not deleted"), days), fact_path, days)
+        lines = log.read(spark, changes).where("not deleted")
+        publish(build_daily_revenue(products_of(spark, folder), lines, days), fact_path, days)
     log.append(changes, log.next_batch(spark))
     return read_partitioned(spark, fact_path).where(days.contains(F.col("date_id")))
 

@@ -57,12 +57,13 @@ class BatchLog:
         if (batch + 1) % self.fold_every == 0:
             self._write_base(self.read(spark), batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last batch."""
+    def read(self, spark: SparkSession, more: DataFrame | None = None) -> DataFrame:
+        """The table as of the last batch, or as it would be after `more` rows."""
         upto = self.folded(spark)
         stored = {part: spark.read.schema(schema).parquet(f"{self.path}/{part}") for part, schema in self.schemas.items()}
         later = stored["batch"].where(F.col("batch") > F.lit(-1 if upto is None else upto)).drop("batch")
-        return self.combine(later.unionByName(stored["upto"].where(F.col("upto") == F.lit(upto)).drop("upto")))
+        parts = later.unionByName(stored["upto"].where(F.col("upto") == F.lit(upto)).drop("upto"))
+        return self.combine(parts if more is None else parts.unionByName(more))
 
     def _write(self, rows: DataFrame, part: str, number: int) -> None:
         numbered = rows.withColumn(part, F.lit(number).cast("long"))
