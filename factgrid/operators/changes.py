@@ -95,12 +95,33 @@ def days_of_changes(merged: DataFrame) -> DataFrame:
     return m.select(*KEYS, F.explode(days).alias("date_id"))
 
 
-def days_of_states(before: DataFrame, changes: DataFrame) -> DataFrame:
-    """The UTC days (date_id) of changed order lines before and after the changes, given one state per line in each frame.
+def loaded_states(sales: DataFrame) -> DataFrame:
+    """Every load of the order lines as a state that any change replaces; `restated_lines` finds the latest."""
+    return sales.select(*KEYS, "order_ts", "sales", F.lit(False).alias("deleted"), F.lit(None).cast("long").alias("change_seq"), "insert_timestamp_utc")
 
-    A change older than the line's stored state leaves it as it is.
+
+def restated_lines(before: DataFrame, feed: DataFrame) -> DataFrame:
+    """Order line states after a feed, with `changed` (the feed names the line) and `old_ts` (its order time before, if it was there).
+
+    `before` holds any number of states per line, from `loaded_states` or as stored. A change older
+    than the stored state leaves the line as it is. Lines have few states, so rows are brought
+    together by line first and sorted once, instead of once before and once after the shuffle.
     """
-    state = F.struct("change_seq", "order_ts", "deleted")
-    both = changes.select(*KEYS, state.alias("new")).join(before.select(*KEYS, state.alias("old")), KEYS, "left")
-    states = F.array_compact(F.array("old", F.greatest("old", "new")))
-    return both.select(F.inline(states)).where("not deleted and order_ts is not null").select(utc_day("order_ts").alias("date_id")).distinct()
+    rows = before.withColumn("fed", F.lit(False)).unionByName(feed.withColumn("fed", F.lit(True)), allowMissingColumns=True)
+    if "insert_timestamp_utc" not in rows.columns:
+        rows = rows.withColumn("insert_timestamp_utc", F.lit(None).cast("timestamp"))
+    state = F.struct("change_seq", "insert_timestamp_utc", "sales", "order_ts", "deleted")
+    lines = rows.repartition(*KEYS).groupBy(*KEYS).agg(
+        F.max(F.when(~F.col("fed"), state)).alias("old"), F.max(F.when(F.col("fed"), state)).alias("new")
+    )
+    after = lines.withColumn("after", F.greatest("old", "new"))
+    return after.select(
+        *KEYS, "after.order_ts", "after.sales", "after.deleted", "after.change_seq",
+        F.col("new").isNotNull().alias("changed"), F.when(F.col("new").isNotNull() & ~F.col("old.deleted"), F.col("old.order_ts")).alias("old_ts"),
+    )
+
+
+def days_of_lines(restated: DataFrame) -> DataFrame:
+    """The UTC days (date_id) of changed order lines before and after the feed, from `restated_lines`."""
+    days = F.array(utc_day("old_ts"), F.when(~F.col("deleted"), utc_day("order_ts")))
+    return restated.where("changed").select(F.explode(F.array_compact(days)).alias("date_id")).distinct()

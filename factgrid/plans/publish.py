@@ -242,21 +242,26 @@ def restate_from_changes(
     """Apply the change feed to the kept order lines and rebuild every day a change touched.
 
     `target` keeps the order lines beside the fact. They start as the latest loads of the sales;
-    a later feed goes on from where the one before it ended. The feed is appended
+    a later feed goes on from where the one before it ended. Lines and feed are brought together once, and
+    both the touched days and their units are read from that copy. The order lines are kept
     only once the touched days are published, so a failed run is repaired by running it again.
     """
     base = _target(spark, target, "changes")
     window = DayWindow(start, end)
     fact_path = f"{base}/fact"
-    log = BatchLog(spark, f"{base}/order_lines", change_ops.LINE_STATES_SCHEMA, change_ops.newest_states)
-    log.start(lambda: change_ops.starting_states(read_table(spark, folder, "sales_bv")), spark)
-    changes = stage_table(change_ops.newest_states(change_ops.changed_states(read_table(spark, folder, "sales_changes"))), "changes")
-    days = _days_in(change_ops.days_of_states(log.read(spark), changes).where(window.contains(F.col("date_id"))))
+    schema = change_ops.LINE_STATES_SCHEMA
+    log = BatchLog(spark, f"{base}/order_lines", schema, change_ops.newest_states)
+    first = log.folded(spark) is None
+    before = change_ops.loaded_states(read_table(spark, folder, "sales_bv")) if first else log.parts(spark)
+    feed = change_ops.changed_states(read_table(spark, folder, "sales_changes"))
     create_table(spark, fact_path)
-    if days.n_days:
-        lines = log.read(spark, changes).where("not deleted")
-        publish(build_daily_revenue(products_of(spark, folder), lines, days), fact_path, days)
-    log.append(changes, log.next_batch(spark))
+    restated = change_ops.restated_lines(before, feed)
+    with log.starting(restated) if first else staged_table(restated, "lines") as lines:
+        days = _days_in(change_ops.days_of_lines(lines).where(window.contains("date_id")))
+        if days.n_days:
+            publish(build_daily_revenue(products_of(spark, folder), lines.where("not deleted"), days), fact_path, days)
+        if not first:
+            log.append(lines.where("changed").select(*schema.names), log.next_batch(spark))
     return read_partitioned(spark, fact_path).where(days.contains(F.col("date_id")))
 
 

@@ -7,7 +7,8 @@ base, so reading stays cheap. A replayed batch replaces its own part.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,17 @@ class BatchLog:
         if self.folded(spark) is None:
             self._write_base(rows(), -1)
 
+    @contextmanager
+    def starting(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write starting rows for use within a `with` block; the table has them only once the block ends without an error.
+
+        Columns of `rows` beyond the table's schema can be read within the block only.
+        """
+        spark = rows.sparkSession
+        self._write(rows, "upto", -1)
+        yield spark.read.schema(rows.schema).parquet(f"{self.path}/upto/upto=-1")
+        self._name_base(spark, -1)
+
     def next_batch(self, spark: SparkSession) -> int:
         """The number after the last batch."""
         stored = spark.read.schema(self.schemas["batch"]).parquet(f"{self.path}/batch").agg(F.max("batch")).first()[0]
@@ -57,13 +69,16 @@ class BatchLog:
         if (batch + 1) % self.fold_every == 0:
             self._write_base(self.read(spark), batch)
 
-    def read(self, spark: SparkSession, more: DataFrame | None = None) -> DataFrame:
-        """The table as of the last batch, or as it would be after `more` rows."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last batch."""
+        return self.combine(self.parts(spark))
+
+    def parts(self, spark: SparkSession) -> DataFrame:
+        """The rows of the newest base and of all later batches, not yet combined."""
         upto = self.folded(spark)
         stored = {part: spark.read.schema(schema).parquet(f"{self.path}/{part}") for part, schema in self.schemas.items()}
         later = stored["batch"].where(F.col("batch") > F.lit(-1 if upto is None else upto)).drop("batch")
-        parts = later.unionByName(stored["upto"].where(F.col("upto") == F.lit(upto)).drop("upto"))
-        return self.combine(parts if more is None else parts.unionByName(more))
+        return later.unionByName(stored["upto"].where(F.col("upto") == F.lit(upto)).drop("upto"))
 
     def _write(self, rows: DataFrame, part: str, number: int) -> None:
         numbered = rows.withColumn(part, F.lit(number).cast("long"))
@@ -75,6 +90,9 @@ class BatchLog:
         """Write a new base, name it as the newest, then remove the parts in it that this run has written."""
         spark, replaced, self.made = rows.sparkSession, self.made, []
         self._write(rows, "upto", upto)
-        spark.createDataFrame([(upto,)], FOLDED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/folded")
+        self._name_base(spark, upto)
         for folder in replaced:
             remove_folder(spark, folder)
+
+    def _name_base(self, spark: SparkSession, upto: int) -> None:
+        spark.createDataFrame([(upto,)], FOLDED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/folded")
